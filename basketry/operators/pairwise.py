@@ -41,11 +41,6 @@ PAIR_SCHEMA = T.StructType([
 ROUND_SCALE = 1e9
 
 
-def rounded_score(s: np.ndarray) -> np.ndarray:
-    """Cosine rounded to 9 decimals, as an integer-valued float (half away from zero)."""
-    return np.sign(s) * np.floor(np.abs(s) * ROUND_SCALE + 0.5)
-
-
 def _matrix(pdf: pd.DataFrame, dense_dims: int | None) -> np.ndarray:
     if "vec" in pdf.columns:
         return np.stack(pdf["vec"].to_numpy()).astype(np.float64, copy=False)
@@ -71,49 +66,82 @@ def _rare_entries(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _block_top_k(left: pd.DataFrame, right: pd.DataFrame, k: int, metric: str,
-                 dense_dims: int | None, exclude_self: bool) -> pd.DataFrame:
-    if left.empty or right.empty:
-        return pd.DataFrame({f.name: [] for f in PAIR_SCHEMA.fields})
-    s = _matrix(left, dense_dims) @ _matrix(right, dense_dims).T
-    if "terms" in left.columns:
-        lr, rr = _rare_entries(left), _rare_entries(right)
-        if len(lr) and len(rr):
-            m = lr.merge(rr, on="term", suffixes=("_l", "_r"))
-            if len(m):
-                np.add.at(s, (m["row_l"].to_numpy(), m["row_r"].to_numpy()),
-                          m["w_l"].to_numpy() * m["w_r"].to_numpy())
-    lkey = left["key"].to_numpy(np.int64)
-    rkey = right["key"].to_numpy(np.int64)
-    rtie = right["tie"].to_numpy(np.int64)
+def _rare_products(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame | None:
+    """(row_l, row_r, w) contributions of the rare terms shared by a left and a right row."""
+    if "terms" not in left.columns:
+        return None
+    lr, rr = _rare_entries(left), _rare_entries(right)
+    if not len(lr) or not len(rr):
+        return None
+    m = lr.merge(rr, on="term", suffixes=("_l", "_r"))
+    if not len(m):
+        return None
+    return pd.DataFrame({"row_l": m["row_l"].to_numpy(), "row_r": m["row_r"].to_numpy(),
+                         "w": m["w_l"].to_numpy() * m["w_r"].to_numpy()})
+
+
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({f.name: [] for f in PAIR_SCHEMA.fields})
+
+
+def _chunk_candidates(s: np.ndarray, k: int, metric: str, self_mask: np.ndarray | None):
+    """Per row, every column tied with or above its k-th best rank key: (rows, cols, keys)."""
     if metric == "cosine":
-        rank_key = rounded_score(s)
+        rank_key = np.floor(s * ROUND_SCALE + 0.5)
         rank_key[rank_key <= 0] = -np.inf
     else:
         rank_key = s.copy()
-    if exclude_self:
-        rank_key[lkey[:, None] == rkey[None, :]] = -np.inf
-    n_right = s.shape[1]
-    kk = min(k, n_right)
-    if kk < n_right:
-        thr = np.partition(rank_key, n_right - kk, axis=1)[:, n_right - kk]
+    if self_mask is not None:
+        rank_key[self_mask] = -np.inf
+    n_cols = s.shape[1]
+    kk = min(k, n_cols)
+    if kk < n_cols:
+        thr = np.partition(rank_key, n_cols - kk, axis=1)[:, n_cols - kk]
     else:
         thr = rank_key.min(axis=1)
-    sel = (rank_key >= thr[:, None]) & np.isfinite(rank_key)
-    rows, cols = np.nonzero(sel)
+    rows, cols = np.nonzero((rank_key >= thr[:, None]) & np.isfinite(rank_key))
+    return rows, cols, rank_key[rows, cols]
+
+
+def _block_top_k(left: pd.DataFrame, right: pd.DataFrame, k: int, metric: str,
+                 dense_dims: int | None, exclude_self: bool, chunk: int = 2048) -> pd.DataFrame:
+    """Best k right rows of each left row, scanning the right block in column chunks.
+
+    Each chunk keeps only the candidates at or above each row's k-th best, so
+    memory stays at one chunk of scores and the task emits k rows per left row.
+    """
+    if left.empty or right.empty:
+        return _empty()
+    lm, rm = _matrix(left, dense_dims), _matrix(right, dense_dims)
+    rare = _rare_products(left, right)
+    lkey = left["key"].to_numpy(np.int64)
+    rkey = right["key"].to_numpy(np.int64)
+    rtie = right["tie"].to_numpy(np.int64)
+    parts = []
+    for c0 in range(0, len(right), chunk):
+        c1 = min(c0 + chunk, len(right))
+        s = lm @ rm[c0:c1].T
+        if rare is not None:
+            sel = (rare["row_r"].to_numpy() >= c0) & (rare["row_r"].to_numpy() < c1)
+            if sel.any():
+                np.add.at(s, (rare["row_l"].to_numpy()[sel], rare["row_r"].to_numpy()[sel] - c0),
+                          rare["w"].to_numpy()[sel])
+        mask = (lkey[:, None] == rkey[None, c0:c1]) if exclude_self else None
+        rows, cols, rk = _chunk_candidates(s, k, metric, mask)
+        parts.append((rows, cols + c0, rk, s[rows, cols]))
+    rows = np.concatenate([p[0] for p in parts])
     if not len(rows):
-        return pd.DataFrame({f.name: [] for f in PAIR_SCHEMA.fields})
-    rk = rank_key[rows, cols]
+        return _empty()
+    cols = np.concatenate([p[1] for p in parts])
+    rk = np.concatenate([p[2] for p in parts])
+    sc = np.concatenate([p[3] for p in parts])
     order = np.lexsort((rtie[cols], -rk, rows))
-    rows, cols, rk = rows[order], cols[order], rk[order]
+    rows, cols, rk, sc = rows[order], cols[order], rk[order], sc[order]
     first = np.r_[True, rows[1:] != rows[:-1]]
     start_idx = np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))
-    keep = (np.arange(len(rows)) - start_idx) < kk
-    rows, cols, rk = rows[keep], cols[keep], rk[keep]
-    return pd.DataFrame({
-        "key": lkey[rows], "nkey": rkey[cols], "ntie": rtie[cols],
-        "score": s[rows, cols], "skey": rk,
-    })
+    keep = (np.arange(len(rows)) - start_idx) < k
+    rows, cols, rk, sc = rows[keep], cols[keep], rk[keep], sc[keep]
+    return pd.DataFrame({"key": lkey[rows], "nkey": rkey[cols], "ntie": rtie[cols], "score": sc, "skey": rk})
 
 
 def _vector_columns(df: DataFrame) -> list[str]:
@@ -131,19 +159,21 @@ def blocks_for(n: int, block_rows: int) -> int:
 
 def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cosine",
                    dense_dims: int | None = None, exclude_self: bool = False,
-                   block_rows: int = 2048, left_rows: int | None = None,
-                   right_rows: int | None = None) -> DataFrame:
+                   block_rows: int = 2048, right_block_rows: int = 16384,
+                   left_rows: int | None = None, right_rows: int | None = None) -> DataFrame:
     """For every left row, its best ``k`` right rows, exactly.
 
     ``left`` has ``key`` and vector columns; ``right`` has ``key``, ``tie`` and
-    the same vector columns. Returns (key, rank, nkey, ntie, score, skey), ranked
-    by ``skey`` descending then ``ntie`` ascending. ``left_rows`` and
-    ``right_rows`` are row counts if the caller knows them (else counted).
+    the same vector columns. Left rows are cut into blocks of ``block_rows``,
+    right rows into blocks of ``right_block_rows``; a task scores one pair of
+    blocks. Returns (key, rank, nkey, ntie, score, skey), ranked by ``skey``
+    descending then ``ntie`` ascending. ``left_rows`` and ``right_rows`` are row
+    counts if the caller knows them (else counted).
     """
     vcols = _vector_columns(left)
     n_left = left_rows if left_rows is not None else left.count()
     n_right = right_rows if right_rows is not None else right.count()
-    bl, br = blocks_for(n_left, block_rows), blocks_for(n_right, block_rows)
+    bl, br = blocks_for(n_left, block_rows), blocks_for(n_right, right_block_rows)
     lhs = (left.select(*[F.col(c).alias(c) for c in ["key", *vcols]])
            .withColumn("lb", F.pmod(F.xxhash64("key"), F.lit(bl)).cast("int"))
            .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
@@ -151,15 +181,15 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
            .withColumn("rb", F.pmod(F.xxhash64("key"), F.lit(br)).cast("int"))
            .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))))
 
-    def score_block(_key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+    def score_block(_block, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         return _block_top_k(lpdf, rpdf, k, metric, dense_dims, exclude_self)
 
     pairs = (lhs.groupBy("lb", "rb").cogroup(rhs.groupBy("lb", "rb"))
              .applyInPandas(score_block, PAIR_SCHEMA))
     if br == 1:
-        ranked = pairs.withColumn("rank", F.row_number().over(
-            Window.partitionBy("key").orderBy(F.desc("skey"), F.asc("ntie"))))
-    else:
-        ranked = pairs.withColumn("rank", F.row_number().over(
-            Window.partitionBy("key").orderBy(F.desc("skey"), F.asc("ntie")))).where(F.col("rank") <= k)
+        return pairs.withColumn("rank", F.row_number().over(
+            Window.partitionBy("key").orderBy(F.desc("skey"), F.asc("ntie")))).select(
+            "key", "rank", "nkey", "ntie", "score", "skey")
+    ranked = pairs.withColumn("rank", F.row_number().over(
+        Window.partitionBy("key").orderBy(F.desc("skey"), F.asc("ntie")))).where(F.col("rank") <= k)
     return ranked.select("key", "rank", "nkey", "ntie", "score", "skey")

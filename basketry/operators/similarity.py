@@ -39,7 +39,7 @@ def unit_vectors(df: DataFrame) -> DataFrame:
 
 
 def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = None,
-                   block_rows: int = 2048) -> DataFrame:
+                   block_rows: int = 1024, right_block_rows: int = 65536) -> DataFrame:
     """Top-``k`` cosine neighbours of every row of (id, vector columns).
 
     Returns (id, rank, neighbor_id, similarity): ranked by cosine rounded to 9
@@ -55,7 +55,7 @@ def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = Non
     n_groups = grp.count()
     best = pairwise_top_k(grp, grp.withColumn("tie", F.col("key")), k + 1, metric="cosine",
                           dense_dims=dense_dims, block_rows=block_rows,
-                          left_rows=n_groups, right_rows=n_groups)
+                          right_block_rows=right_block_rows, left_rows=n_groups, right_rows=n_groups)
     lowest = (members.withColumn("_r", F.row_number().over(Window.partitionBy("gid").orderBy("id")))
               .where(F.col("_r") <= k + 1).select(F.col("gid").alias("nkey"), F.col("id").alias("nid")))
     cands = (

@@ -300,7 +300,7 @@ def document_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar documents by whole-token TF-IDF cosine."""
     w, n_docs = document_weights(spark, data_dir)
     vecs = materialize(term_vectors(w, n_docs), "document-vectors")
-    return _index(vecs, "doc_id", dense_dims=1024, block_rows=1024)
+    return _index(vecs, "doc_id", dense_dims=1024, block_rows=1024, right_block_rows=4096)
 
 
 def embedding_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

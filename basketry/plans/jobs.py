@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import factors as fx
-from basketry.operators.similarity import neighbor_index
+from basketry.operators.approx import approx_neighbor_index
+from basketry.operators.similarity import neighbor_index, unit_vectors
 from basketry.operators.svd import reconstruct, svd_table, truncated_svd
 from basketry.operators.text_model import dense_term_index, sparse_vectors, term_counts, tfidf
 from basketry.plans import cascade, clean, prepare
@@ -321,6 +322,39 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _index(embedding_vectors(spark, data_dir), "vec_id")
 
 
+# ---------------------------------------------------------------- approximate indexes
+
+
+def _approx(units: DataFrame, id_name: str) -> DataFrame:
+    return approx_neighbor_index(units, NEIGHBORS_K).select(
+        F.col("key").alias(id_name), "rank", F.col("nkey").alias("neighbor_id"), "similarity")
+
+
+def approx_order_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest orders by denoised-feature cosine (sorted signatures)."""
+    feats = denoised_features(Inputs(spark, data_dir))
+    units = unit_vectors(feats.select(F.col("order_id").alias("id"), F.col("features").alias("vec")))
+    return _approx(materialize(units.withColumnRenamed("id", "key"), "order-units"), "order_id")
+
+
+def approx_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest embeddings by cosine (sorted signatures)."""
+    units = unit_vectors(embedding_vectors(spark, data_dir))
+    return _approx(materialize(units.withColumnRenamed("id", "key"), "embedding-units"), "vec_id")
+
+
+def approx_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest products by whole-token TF-IDF cosine (sorted signatures)."""
+    inp = Inputs(spark, data_dir)
+    n_docs = inp.texts.select("product_id").distinct().count()
+    weights = tfidf(term_counts(inp.texts, "product_id"), n_docs)
+    vecs = (weights.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("e"))
+            .select("id", F.array().cast("array<int>").alias("didx"), F.array().cast("array<double>").alias("dval"),
+                    F.col("e.term").alias("terms"), F.col("e.weight").alias("tval")))
+    units = unit_vectors(vecs).select(F.col("id").alias("key"), "terms", "tval")
+    return _approx(materialize(units, "product-units"), "product_id")
+
+
 # ---------------------------------------------------------------- factors
 
 

@@ -604,3 +604,48 @@ def train_and_recommend(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(rec_products(tables["final"], inp.product_dim), f"{base}/rec_products")
     return spark.read.parquet(f"{base}/report").where(F.col("section") == "final")
 
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def holdout_split(inp: Inputs) -> tuple[Inputs, DataFrame]:
+    """Training inputs restricted to prior orders, and the held-out train orders.
+
+    Every model fitted from the returned inputs sees only prior orders and their
+    lines, so the held-out baskets never leak into training.
+    """
+    held = inp.orders.where(F.col("eval_set") == "train")
+    train = Inputs(inp.spark, inp.raw.data_dir)
+    train.__dict__["orders"] = materialize(inp.orders.where(F.col("eval_set") == "prior"), "prior-orders")
+    train.__dict__["product_dim"] = inp.product_dim
+    train.__dict__["texts"] = inp.texts
+    return train, held
+
+
+def holdout_scores(final: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per held-out order: recommended, relevant and hit counts with precision and recall."""
+    truth = lines.join(held.select("order_id", "user_id"), "order_id").select("user_id", "order_id", "product_id")
+    recs = final.select(F.col("request_id").alias("user_id"), "product_id").distinct()
+    n_rec = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("recommended"))
+    n_rel = truth.groupBy("user_id", "order_id").agg(F.count(F.lit(1)).alias("relevant"))
+    n_hit = truth.join(recs, ["user_id", "product_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"))
+    return (n_rel.join(n_rec, "user_id", "left").join(n_hit, "user_id", "left")
+            .fillna(0, ["recommended", "hits"])
+            .select("user_id", F.col("order_id").alias("held_out_order_id"), "recommended", "relevant", "hits",
+                    F.when(F.col("recommended") > 0, F.col("hits") / F.col("recommended")).otherwise(0.0)
+                    .alias("precision"),
+                    (F.col("hits") / F.col("relevant")).alias("recall")))
+
+
+def recommendation_holdout_eval(spark: SparkSession, data_dir: str, total: int = 10) -> DataFrame:
+    """Recommend ``total`` products to every user with a held-out order, using models trained
+    on prior orders only, and score them against that order's basket."""
+    inp = Inputs(spark, data_dir)
+    train, held = holdout_split(inp)
+    train.__dict__["requests"] = held.select(
+        F.col("user_id").alias("request_id"), F.lit(total).alias("total"), "user_id",
+        F.lit(None).cast("double").alias("order_dow"), F.lit(None).cast("double").alias("order_hour_of_day"),
+        F.lit("user").alias("mode")).distinct()
+    final = run_cascade(train, build_models(train))["final"]
+    return holdout_scores(final, held, inp.lines)

@@ -35,7 +35,7 @@ class Tables:
         self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
+        if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         return load_table(self.spark, self.data_dir, name, self.fmt)
 

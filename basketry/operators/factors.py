@@ -83,6 +83,11 @@ def _as_vectors(factors: DataFrame, kind: str) -> DataFrame:
             .select(F.col("id").alias("key"), F.col("features").cast("array<double>").alias("vec")))
 
 
+def product_vectors(factors: DataFrame) -> DataFrame:
+    """Product factors as (key, vec)."""
+    return _as_vectors(factors, "product")
+
+
 def nonzero_order_factors(factors: DataFrame) -> DataFrame:
     """Order factors that are not all zero (those orders have no preference signal)."""
     return _as_vectors(factors, "order").where(F.exists("vec", lambda x: x != 0.0))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import factors as fx
-from basketry.operators.approx import approx_neighbor_index
+from basketry.operators.approx import approx_neighbor_index, approx_top_dot
+from basketry.operators.pairwise import pairwise_top_k
 from basketry.operators.similarity import neighbor_index, unit_vectors
 from basketry.operators.svd import reconstruct, svd_table, truncated_svd
 from basketry.operators.text_model import dense_term_index, sparse_vectors, term_counts, tfidf
@@ -368,6 +369,28 @@ def top_products_per_order_fixed_factors(spark: SparkSession, data_dir: str) ->
     return out.withColumn("score", F.col("score").cast("bigint"))
 
 
+def approx_top_products_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten products per order by stand-in factor dot product.
+
+    Orders that the signature search leaves with fewer than ten products (or
+    fewer than the catalogue, if smaller) are completed by the exact kernel, so
+    every order lists the full count.
+    """
+    factors = materialize(fixed_factors(Inputs(spark, data_dir)), "fixed-factors")
+    orders = fx.nonzero_order_factors(factors)
+    products = fx.product_vectors(factors)
+    k = NEIGHBORS_K
+    approx = materialize(approx_top_dot(orders, products, k), "approx-top-products")
+    n_products = products.count()
+    need = min(k, n_products)
+    short = orders.join(approx.groupBy("key").count().where(F.col("count") >= need).select("key"), "key", "left_anti")
+    rest = pairwise_top_k(short, products.withColumn("tie", F.col("key")), k, metric="dot",
+                             right_rows=n_products).select("key", "rank", "nkey", "score")
+    out = approx.unionByName(rest)
+    return out.select(F.col("key").alias("order_id"), "rank", F.col("nkey").alias("product_id"),
+                      F.col("score").cast("bigint").alias("score"))
+
+
 def trained_factors(inp: Inputs, out_dir: str | None = None) -> DataFrame:
     factors = fx.fit_als(inp.user_products.select("order_id", "product_id", "weight"))
     path = _out(inp.spark, out_dir, "als_factors")

@@ -32,3 +32,18 @@ def test_recall_against_exact(spark, data_root, approx, exact, key):
     counts = e.groupby(key).size()
     recall = (hits.reindex(counts.index).fillna(0) / counts).mean()
     assert recall >= 0.9
+
+
+def test_approx_top_products_lists_full_count_with_exact_scores(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    a = jobs.approx_top_products_per_order(spark, folder).toPandas()
+    e = jobs.top_products_per_order_fixed_factors(spark, folder).toPandas()
+    assert set(a.order_id) == set(e.order_id)
+    assert (a.groupby("order_id").size() == e.groupby("order_id").size().reindex(
+        a.groupby("order_id").size().index)).all()
+    both = a.merge(e, on=["order_id", "product_id"], suffixes=("_a", "_e"))
+    assert (both.score_a == both.score_e).all()
+    threshold = e.groupby("order_id").score.min().rename("t").reset_index()
+    m = a.merge(threshold, on="order_id")
+    recall = ((m.score >= m.t).groupby(m.order_id).sum() / e.groupby("order_id").size()).mean()
+    assert recall >= 0.9

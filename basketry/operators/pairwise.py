@@ -84,23 +84,35 @@ def _empty() -> pd.DataFrame:
     return pd.DataFrame({f.name: [] for f in PAIR_SCHEMA.fields})
 
 
+# Selection margin on raw cosines: any entry whose 9-decimal rounding can tie or beat the
+# rounding of a row's k-th best raw cosine lies within this distance below it.
+RAW_MARGIN = 2e-9
+
+
 def _chunk_candidates(s: np.ndarray, k: int, metric: str, self_mask: np.ndarray | None):
-    """Per row, every column tied with or above its k-th best rank key: (rows, cols, keys)."""
-    if metric == "cosine":
-        rank_key = np.floor(s * ROUND_SCALE + 0.5)
-        rank_key[rank_key <= 0] = -np.inf
-    else:
-        rank_key = s.copy()
-    if self_mask is not None:
-        rank_key[self_mask] = -np.inf
+    """Per row, every column that can rank among its best k: (rows, cols, rank keys).
+
+    The k-th best raw score of each row is found first; for cosine, only entries
+    within RAW_MARGIN of it are rounded, which is all the rounding can reorder.
+    """
+    work = s if self_mask is None else np.where(self_mask, -np.inf, s)
     n_cols = s.shape[1]
     kk = min(k, n_cols)
     if kk < n_cols:
-        thr = np.partition(rank_key, n_cols - kk, axis=1)[:, n_cols - kk]
+        thr = np.partition(work, n_cols - kk, axis=1)[:, n_cols - kk]
+    else:
+        thr = work.min(axis=1)
+    if metric == "cosine":
+        thr = thr - RAW_MARGIN
+    rows, cols = np.nonzero(work >= thr[:, None])
+    vals = s[rows, cols]
+    if metric == "cosine":
+        rk = np.floor(vals * ROUND_SCALE + 0.5)
+        live = rk > 0
     else:
-        thr = rank_key.min(axis=1)
-    rows, cols = np.nonzero((rank_key >= thr[:, None]) & np.isfinite(rank_key))
-    return rows, cols, rank_key[rows, cols]
+        rk = vals
+        live = np.isfinite(work[rows, cols])
+    return rows[live], cols[live], rk[live]
 
 
 def _block_top_k(left: pd.DataFrame, right: pd.DataFrame, k: int, metric: str,

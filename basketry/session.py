@@ -18,7 +18,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "basketry") -> SparkSession:
-    """A local session configured like the cluster one: AQE on, Arrow on, UI off."""
+    """A local session configured like the cluster one: AQE on, Arrow on, UI off.
+
+    Python workers run NumPy with one BLAS thread each: Spark already runs one
+    task per core, so multithreaded BLAS would only oversubscribe the cores.
+    """
     parts = shuffle_partitions or cores
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -33,6 +37,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "16g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

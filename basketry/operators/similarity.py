@@ -51,6 +51,9 @@ def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = Non
     rows = vectors.select("id", *vcols)
     groups = materialize(rows.groupBy(*vcols).agg(F.min("id").alias("gid")), "vector-groups")
     members = rows.join(groups, vcols).select("id", "gid")
+    if dense_dims:
+        # Keep one task's dense block of scores-to-be near 128 MB whatever the width.
+        right_block_rows = max(1024, min(right_block_rows, (1 << 24) // dense_dims))
     grp = materialize(unit_vectors(groups).select(F.col("gid").alias("key"), *vcols), "unit-groups")
     n_groups = grp.count()
     best = pairwise_top_k(grp, grp.withColumn("tie", F.col("key")), k + 1, metric="cosine",

@@ -49,8 +49,7 @@ def _matrix(pdf: pd.DataFrame, dense_dims: int | None) -> np.ndarray:
     if lens.sum():
         rows = np.repeat(np.arange(len(pdf)), lens)
         cols = np.concatenate(pdf["didx"].to_numpy()).astype(np.int64)
-        vals = np.concatenate(pdf["dval"].to_numpy()).astype(np.float64)
-        np.add.at(m, (rows, cols), vals)
+        m[rows, cols] = np.concatenate(pdf["dval"].to_numpy()).astype(np.float64)
     return m
 
 
@@ -134,10 +133,12 @@ def _block_top_k(left: pd.DataFrame, right: pd.DataFrame, k: int, metric: str,
         c1 = min(c0 + chunk, len(right))
         s = lm @ rm[c0:c1].T
         if rare is not None:
-            sel = (rare["row_r"].to_numpy() >= c0) & (rare["row_r"].to_numpy() < c1)
+            rr = rare["row_r"].to_numpy()
+            sel = (rr >= c0) & (rr < c1)
             if sel.any():
-                np.add.at(s, (rare["row_l"].to_numpy()[sel], rare["row_r"].to_numpy()[sel] - c0),
-                          rare["w"].to_numpy()[sel])
+                flat = rare["row_l"].to_numpy()[sel] * (c1 - c0) + (rr[sel] - c0)
+                s += np.bincount(flat, weights=rare["w"].to_numpy()[sel],
+                                 minlength=s.size).reshape(s.shape)
         mask = (lkey[:, None] == rkey[None, c0:c1]) if exclude_self else None
         rows, cols, rk = _chunk_candidates(s, k, metric, mask)
         parts.append((rows, cols + c0, rk, s[rows, cols]))

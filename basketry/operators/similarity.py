@@ -48,9 +48,13 @@ def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = Non
     neighbour. Identical vectors have similarity exactly 1.
     """
     vcols = _vector_columns(vectors)
-    rows = vectors.select("id", *vcols)
-    groups = materialize(rows.groupBy(*vcols).agg(F.min("id").alias("gid")), "vector-groups")
-    members = rows.join(groups, vcols).select("id", "gid")
+    rows = vectors.select("id", *vcols).withColumn("vh", F.xxhash64(*vcols))
+    groups = materialize(rows.groupBy("vh", *vcols).agg(F.min("id").alias("gid")), "vector-groups")
+    # Join on the 64-bit vector hash; full equality of the vectors is the residual
+    # condition, so rows are never sorted by their (possibly long) arrays.
+    g = groups.select(F.col("vh").alias("g_vh"), *[F.col(c).alias(f"g_{c}") for c in vcols], "gid")
+    cond = [rows.vh == g.g_vh] + [rows[c] == g[f"g_{c}"] for c in vcols]
+    members = rows.join(g, cond).select("id", "gid")
     if dense_dims:
         # Keep one task's dense block of scores-to-be near 128 MB whatever the width.
         right_block_rows = max(1024, min(right_block_rows, (1 << 24) // dense_dims))

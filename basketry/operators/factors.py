@@ -45,8 +45,20 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: fl
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
               seed=seed, userCol="u", itemCol="i", ratingCol="r", nonnegative=False,
               coldStartStrategy="drop")
-    model = als.fit(r.select(F.col("u").cast("int"), F.col("i").cast("int"), "r"))
-    return factor_table(model, umap, imap)
+    # A zero weight adds neither preference nor confidence to implicit ALS, so training on
+    # the positive weights gives the same factors, and avoids solving an unregularised
+    # system for an order whose lines all weigh zero. Such ids get the all-zero factor.
+    positive = r.where(F.col("r") > 0)
+    model = als.fit(positive.select(F.col("u").cast("int"), F.col("i").cast("int"), "r"))
+    trained = factor_table(model, umap, imap)
+    zero = F.array_repeat(F.lit(0.0).cast("float"), rank)
+    unseen = [
+        ratings.select(F.col(col).alias("id")).distinct()
+        .join(trained.where(F.col("kind") == kind).select("id"), "id", "left_anti")
+        .select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"), zero.alias("features"))
+        for kind, col in (("order", user_col), ("product", item_col))
+    ]
+    return trained.unionByName(unseen[0]).unionByName(unseen[1])
 
 
 def factor_table(model: ALSModel, umap: DataFrame | None = None,

@@ -435,6 +435,20 @@ def build_models(inp: Inputs, factors: DataFrame | None = None, raw_orders: bool
     return Models(oidx, pidx, factors, fc)
 
 
+def load_models(spark: SparkSession, path: str) -> Models:
+    """Reload the models that ``fit_models`` (or ``build_models`` with ``out_dir``) saved."""
+    return Models(order_index=spark.read.parquet(f"{path}/order_index"),
+                  product_index=spark.read.parquet(f"{path}/product_index"),
+                  factors=spark.read.parquet(f"{path}/als_factors"),
+                  first_cart=spark.read.parquet(f"{path}/first_cart"))
+
+
+def recommend_with_saved_models(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """The cascade for the folder's requests, against models saved by an earlier run."""
+    inp = Inputs(spark, data_dir)
+    return run_cascade(inp, load_models(spark, models_dir))["final"]
+
+
 def stage_one(inp: Inputs, models: Models) -> DataFrame:
     return cascade.similar_orders(inp.requests, inp.orders, models.order_index)
 

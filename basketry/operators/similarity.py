@@ -39,13 +39,18 @@ def unit_vectors(df: DataFrame) -> DataFrame:
 
 
 def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = None,
-                   block_rows: int = 1024, right_block_rows: int = 65536) -> DataFrame:
+                   block_rows: int = 1024, right_block_rows: int = 65536,
+                   only: DataFrame | None = None) -> DataFrame:
     """Top-``k`` cosine neighbours of every row of (id, vector columns).
 
     Returns (id, rank, neighbor_id, similarity): ranked by cosine rounded to 9
     decimals descending, then neighbor_id; only positive rounded cosines; never
     the row itself; rows with a zero vector have no neighbours and are nobody's
     neighbour. Identical vectors have similarity exactly 1.
+
+    ``only`` (a frame with an ``id`` column) limits the rows whose neighbours are
+    computed; they are still compared with every row, so their lists are the
+    same as in the full index, at a fraction of the cost.
     """
     vcols = _vector_columns(vectors)
     rows = vectors.select("id", *vcols).withColumn("vh", F.xxhash64(*vcols))
@@ -60,9 +65,14 @@ def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = Non
         right_block_rows = max(1024, min(right_block_rows, (1 << 24) // dense_dims))
     grp = materialize(unit_vectors(groups).select(F.col("gid").alias("key"), *vcols), "unit-groups")
     n_groups = grp.count()
-    best = pairwise_top_k(grp, grp.withColumn("tie", F.col("key")), k + 1, metric="cosine",
+    left, n_left, asked = grp, n_groups, members
+    if only is not None:
+        asked = materialize(members.join(only.select("id").distinct(), "id", "left_semi"), "asked-rows")
+        left = grp.join(asked.select(F.col("gid").alias("key")).distinct(), "key", "left_semi")
+        n_left = None
+    best = pairwise_top_k(left, grp.withColumn("tie", F.col("key")), k + 1, metric="cosine",
                           dense_dims=dense_dims, block_rows=block_rows,
-                          right_block_rows=right_block_rows, left_rows=n_groups, right_rows=n_groups)
+                          right_block_rows=right_block_rows, left_rows=n_left, right_rows=n_groups)
     lowest = (members.withColumn("_r", F.row_number().over(Window.partitionBy("gid").orderBy("id")))
               .where(F.col("_r") <= k + 1).select(F.col("gid").alias("nkey"), F.col("id").alias("nid")))
     cands = (
@@ -76,7 +86,7 @@ def neighbor_index(vectors: DataFrame, k: int = 10, dense_dims: int | None = Non
         .agg(F.array_sort(F.collect_list(F.struct("_r", "nid", "sim"))).alias("cands"))
     )
     return (
-        members.join(cands, "gid")
+        asked.join(cands, "gid")
         .select("id", F.posexplode(F.slice(
             F.filter("cands", lambda c: c["nid"] != F.col("id")), 1, k)).alias("pos", "c"))
         .select("id", (F.col("pos") + 1).cast("int").alias("rank"),

@@ -261,14 +261,28 @@ def product_neighbors_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- order index
 
 
-def raw_order_index(inp: Inputs) -> DataFrame:
+def raw_order_index(inp: Inputs, only: DataFrame | None = None, k: int = NEIGHBORS_K) -> DataFrame:
     feats = prepare.order_features(inp.orders)
-    return neighbor_index(feats.select(F.col("order_id").alias("id"), F.col("features").alias("vec")), NEIGHBORS_K)
+    return neighbor_index(feats.select(F.col("order_id").alias("id"), F.col("features").alias("vec")), k,
+                          only=only)
 
 
-def denoised_order_index(inp: Inputs) -> DataFrame:
+def denoised_order_index(inp: Inputs, only: DataFrame | None = None, k: int = NEIGHBORS_K) -> DataFrame:
     feats = denoised_features(inp)
-    return neighbor_index(feats.select(F.col("order_id").alias("id"), F.col("features").alias("vec")), NEIGHBORS_K)
+    return neighbor_index(feats.select(F.col("order_id").alias("id"), F.col("features").alias("vec")), k,
+                          only=only)
+
+
+def seed_neighbors(inp: Inputs, raw: bool = False) -> DataFrame:
+    """The order neighbours stage 1 reads: ranks 1..fanout of the requests' seed orders only.
+
+    Seeds are compared with every order, so their lists equal those of the full
+    index; orders that no request uses are never ranked.
+    """
+    seeds = materialize(cascade.seed_orders(inp.requests, inp.orders), "seeds")
+    only = seeds.select(F.col("order_id").alias("id"))
+    build = raw_order_index if raw else denoised_order_index
+    return build(inp, only=only, k=cascade.ORDER_FANOUT)
 
 
 def order_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -477,15 +491,13 @@ def run_cascade(inp: Inputs, models: Models) -> dict[str, DataFrame]:
 def similar_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1 on the denoised order index: up to 25 voted orders per request."""
     inp = Inputs(spark, data_dir)
-    idx = denoised_order_index(inp).where(F.col("rank") <= cascade.ORDER_FANOUT)
-    return cascade.similar_orders(inp.requests, inp.orders, idx)
+    return cascade.similar_orders(inp.requests, inp.orders, seed_neighbors(inp))
 
 
 def similar_orders_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1 on the raw order index: no model fit needed."""
     inp = Inputs(spark, data_dir)
-    idx = raw_order_index(inp).where(F.col("rank") <= cascade.ORDER_FANOUT)
-    return cascade.similar_orders(inp.requests, inp.orders, idx)
+    return cascade.similar_orders(inp.requests, inp.orders, seed_neighbors(inp, raw=True))
 
 
 def matching_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,7 +507,11 @@ def matching_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fixed_models(inp: Inputs) -> Models:
-    return build_models(inp, factors=materialize(fixed_factors(inp), "fixed-factors"))
+    """Stand-in factors, and the order neighbours of this run's seed orders only."""
+    return Models(order_index=materialize(seed_neighbors(inp), "seed-neighbors"),
+                  product_index=materialize(hashed_product_index(inp), "product-index"),
+                  factors=materialize(fixed_factors(inp), "fixed-factors"),
+                  first_cart=materialize(inp.first_cart, "first-cart"))
 
 
 def basket_candidates_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:

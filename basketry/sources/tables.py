@@ -22,7 +22,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     location = path or os.path.join(data_dir, f"{name}.{ 'parquet' if fmt == 'parquet' else fmt}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     return reader.format(fmt).load(location)
 
 

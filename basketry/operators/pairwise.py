@@ -39,6 +39,7 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 ROUND_SCALE = 1e9
+MAX_PAIR_PARTITIONS = 16384
 
 
 def _matrix(pdf: pd.DataFrame, dense_dims: int | None) -> np.ndarray:
@@ -197,6 +198,12 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
     def score_block(_block, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         return _block_top_k(lpdf, rpdf, k, metric, dense_dims, exclude_self)
 
+    # The block tables are small in bytes but heavy in compute, so adaptive execution
+    # would coalesce them into a few partitions. An explicit partition count (about two
+    # per block pair) keeps the block pairs spread over all cores.
+    parts = min(2 * bl * br, MAX_PAIR_PARTITIONS)
+    lhs = lhs.repartition(parts, "lb", "rb")
+    rhs = rhs.repartition(parts, "lb", "rb")
     pairs = (lhs.groupBy("lb", "rb").cogroup(rhs.groupBy("lb", "rb"))
              .applyInPandas(score_block, PAIR_SCHEMA))
     if br == 1:

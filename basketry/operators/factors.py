@@ -42,9 +42,12 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: fl
         imap = _surrogates(r, "i")
         r = (r.join(umap, "u").select(F.col("sid").alias("u"), "i", "r")
              .join(imap, "i").select("u", F.col("sid").alias("i"), "r"))
+    # One factor block per core of the cluster (at least Spark's default of 10), so the
+    # per-iteration solves spread over every executor.
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
               seed=seed, userCol="u", itemCol="i", ratingCol="r", nonnegative=False,
-              coldStartStrategy="drop")
+              coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
     # A zero weight adds neither preference nor confidence to implicit ALS, so training on
     # the positive weights gives the same factors, and avoids solving an unregularised
     # system for an order whose lines all weigh zero. Such ids get the all-zero factor.

@@ -15,6 +15,7 @@ from basketry.operators.svd import reconstruct, truncated_svd
 from basketry.operators.text_model import term_counts, tfidf
 from basketry.plans import cascade, clean, prepare
 
+# Orders, baskets, products and factors below are made up for the test.
 ORDERS = [  # order_id, user_id, number, weekday, hour, gap
     (101, 24, 1, 0, 16, None), (102, 24, 2, 1, 9, 7), (103, 500, 1, 1, 21, None),
     (104, 500, 2, 4, 15, 30), (105, 700, 1, 0, 16, None), (106, 700, 2, 2, 18, 14),

@@ -85,10 +85,17 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _write_cleaned(spark, cleaned: clean.Cleaned, out_dir, name) -> DataFrame:
+    """Write accepted and quarantined rows in one pass, as ``status=clean`` and
+    ``status=quarantine`` partitions of one table; return the clean rows.
+
+    Both halves come from the same judged rows, so writing them together lets
+    Spark run the cleaning plan (and its shuffles) once.
+    """
     path = _out(spark, out_dir, name)
-    write_table(cleaned.accepted, f"{path}/clean")
-    write_table(cleaned.quarantine, f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/clean")
+    both = (cleaned.accepted.withColumn("status", F.lit("clean"))
+            .unionByName(cleaned.quarantine.withColumn("status", F.lit("quarantine")), allowMissingColumns=True))
+    write_table(both, path, partition_by=["status"])
+    return spark.read.parquet(f"{path}/status=clean").select(*cleaned.accepted.columns)
 
 
 # ---------------------------------------------------------------- loading

@@ -40,12 +40,12 @@ def _whole_between(c: Column, lo: float, hi: float | None) -> Column:
 def clean_orders(orders: DataFrame, users: DataFrame) -> Cleaned:
     """Accepted orders: exact repeats once, conflicting ids rejected, values range-checked.
 
-    One shuffle on order_id serves both the exact-repeat removal and the
-    conflicting-id count, because a hash partitioning on order_id also
-    clusters every full row.
+    Exact repeats are removed first, by an aggregation on the whole row that
+    combines map-side, so even an order id repeated across a large share of the
+    export reaches the per-id conflict count as a handful of distinct rows.
     """
     cols = orders.columns
-    distinct = orders.repartition("order_id").dropDuplicates(cols)
+    distinct = orders.dropDuplicates(cols)
     known_users = users.select("user_id").distinct().withColumn("_known", F.lit(True))
     eval_norm = F.lower(strip_ws(F.col("eval_set")))
     counted = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import squeeze_ws, strip_ws
@@ -49,7 +49,7 @@ def clean_orders(orders: DataFrame, users: DataFrame) -> Cleaned:
     known_users = users.select("user_id").distinct().withColumn("_known", F.lit(True))
     eval_norm = F.lower(strip_ws(F.col("eval_set")))
     counted = (
-        distinct.withColumn("_rows", F.count(F.lit(1)).over(_by_order()))
+        distinct.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
         .join(known_users, "user_id", "left")
     )
     checks = [
@@ -71,11 +71,6 @@ def clean_orders(orders: DataFrame, users: DataFrame) -> Cleaned:
     return Cleaned(accepted, quarantine)
 
 
-def _by_order():
-    from pyspark.sql import Window
-    return Window.partitionBy("order_id")
-
-
 def clean_order_products(lines: DataFrame, accepted_orders: DataFrame, products: DataFrame) -> Cleaned:
     """Merge repeats of (order_id, product_id) and reject lines that point nowhere.
 

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.session import ship_package
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("key", T.LongType()),
     T.StructField("nkey", T.LongType()),
@@ -184,6 +186,7 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
     descending then ``ntie`` ascending. ``left_rows`` and ``right_rows`` are row
     counts if the caller knows them (else counted).
     """
+    ship_package(left.sparkSession)
     vcols = _vector_columns(left)
     n_left = left_rows if left_rows is not None else left.count()
     n_right = right_rows if right_rows is not None else right.count()

@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SHIPPED: set[str] = set()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -76,3 +78,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (local mode).
+
+    Operators that run NumPy inside tasks need the package on the workers. On a
+    cluster it is shipped at submit time (``--py-files`` or an installed wheel);
+    a local session started from any folder gets a zip of the package, written
+    once per application to the work folder and registered with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    folder = work_dir(spark)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    target = os.path.join(folder, f"basketry-package-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

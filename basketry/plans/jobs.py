@@ -538,9 +538,17 @@ def recommend_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cascade with the trained factor model."""
+    """The whole cascade with the trained factor model.
+
+    Order neighbours are ranked only for this run's seed orders; ``fit_models``
+    and ``train_and_recommend`` build and save the full index for reuse.
+    """
     inp = Inputs(spark, data_dir)
-    return run_cascade(inp, build_models(inp))["final"]
+    models = Models(order_index=materialize(seed_neighbors(inp), "seed-neighbors"),
+                    product_index=materialize(hashed_product_index(inp), "product-index"),
+                    factors=trained_factors(inp),
+                    first_cart=materialize(inp.first_cart, "first-cart"))
+    return run_cascade(inp, models)["final"]
 
 
 def purchase_history_of(inp: Inputs) -> DataFrame:

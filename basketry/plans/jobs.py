@@ -531,19 +531,31 @@ def basket_candidates_fixed_factors(spark: SparkSession, data_dir: str) -> DataF
         "request_id", "rank", "product_id", "votes", "rec_percent", "product_name", "department", "aisle")
 
 
-def recommend_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cascade with the formula stand-in factors."""
+def quarantine_requests(inp: Inputs, out_dir: str | None = None) -> str:
+    """Write the invalid requests with their reason; returns the path written."""
+    path = _out(inp.spark, out_dir, "request_quarantine")
+    invalid = clean.validate_requests(inp.raw.requests).where(~F.col("valid"))
+    write_table(invalid.select("request_id", "total", "user_id", "order_dow", "order_hour_of_day", "reason"), path)
+    return path
+
+
+def recommend_fixed_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole cascade with the formula stand-in factors; invalid requests are listed
+    with their reason in a quarantine table."""
     inp = Inputs(spark, data_dir)
+    quarantine_requests(inp, out_dir)
     return run_cascade(inp, _fixed_models(inp))["final"]
 
 
-def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole cascade with the trained factor model.
 
     Order neighbours are ranked only for this run's seed orders; ``fit_models``
-    and ``train_and_recommend`` build and save the full index for reuse.
+    and ``train_and_recommend`` build and save the full index for reuse. Invalid
+    requests are listed with their reason in a quarantine table.
     """
     inp = Inputs(spark, data_dir)
+    quarantine_requests(inp, out_dir)
     models = Models(order_index=materialize(seed_neighbors(inp), "seed-neighbors"),
                     product_index=materialize(hashed_product_index(inp), "product-index"),
                     factors=trained_factors(inp),
@@ -665,6 +677,7 @@ def train_and_recommend(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inp = Inputs(spark, data_dir)
     base = out_dir or scratch_path(spark, "run")
+    quarantine_requests(inp, base)
     models = build_models(inp, out_dir=base)
     tables = report_tables(inp, models)
     write_table(stack_report(tables), f"{base}/report")

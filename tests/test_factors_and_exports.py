@@ -75,3 +75,14 @@ def test_saved_models_reload_to_the_same_recommendations(spark, data_root):
     cols = ["request_id", "rank", "product_id", "votes", "rec_percent"]
     assert direct.sort_values(cols)[cols].values.tolist() == again.sort_values(cols)[cols].values.tolist()
     assert len(direct) > 0
+
+
+def test_invalid_requests_are_listed_with_reasons(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="basketry-quarantine-")
+    final = jobs.recommend_fixed_factors(spark, folder, out_dir=out).toPandas()
+    listed = spark.read.parquet(f"{out}/request_quarantine").toPandas()
+    judged = jobs.validate_requests(spark, folder).toPandas()
+    assert set(listed.request_id) == set(judged[~judged.valid].request_id)
+    assert listed.reason.notna().all()
+    assert not (set(final.request_id) & set(listed.request_id))

@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with a DuckDB reference result."""
+"""Helpers for comparing a Spark result with the same query restated in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -51,23 +51,24 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, read from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a private
-    folder is created and registered; on a cluster the setting is required,
-    because a machine-local folder is not visible to other executors.
+    When the setting is absent, the context's checkpoint folder is used if one
+    was set; otherwise a local-mode session gets a private folder, registered as
+    its checkpoint folder. On a cluster the setting is required, because a
+    machine-local folder is not visible to other executors.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
-    if not conf:
-        conf = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not conf:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder when running on {master}")
-        conf = tempfile.mkdtemp(prefix="basketry-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf.rstrip("/")
+    sc = spark.sparkContext
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if conf:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(conf)
+        return conf.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder when running on {sc.master}")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -261,7 +261,7 @@ def product_neighbors_by_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar products by whole-token TF-IDF cosine."""
     inp = Inputs(spark, data_dir)
     n_docs = inp.texts.select("product_id").distinct().count()
-    weights = tfidf(term_counts(inp.texts, "product_id"), n_docs)
+    weights = materialize(tfidf(term_counts(inp.texts, "product_id"), n_docs), "product-term-weights")
     return _index(term_vectors(weights, n_docs), "product_id", dense_dims=1024)
 
 
@@ -322,6 +322,7 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar documents by whole-token TF-IDF cosine."""
     w, n_docs = document_weights(spark, data_dir)
+    w = materialize(w, "document-term-weights")
     vecs = materialize(term_vectors(w, n_docs), "document-vectors")
     return _index(vecs, "doc_id", dense_dims=1024, block_rows=1024, right_block_rows=4096)
 

@@ -47,13 +47,15 @@ def order_features(orders: DataFrame) -> DataFrame:
         F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURE_COLUMNS]).alias("features"))
 
 
-def product_popularity(up: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def product_popularity(up: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per product: lines (each a distinct order), distinct users and reorders.
 
     The exact distinct count is planned by Spark as a two-level aggregation on
     (product, user) then product, which keeps a hot product's work spread out.
     The approximate form uses a HyperLogLog++ sketch with relative error ``rsd``
-    instead, so a single partial aggregation suffices at any scale.
+    instead, so a single partial aggregation suffices at any scale. Each group
+    holds a full register array (about 6 KB at the default 0.02), which the
+    aggregation spills when a task sees very many products.
     """
     users = (F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint")
              .alias("users_estimate")) if approximate else F.countDistinct("user_id").alias("users")

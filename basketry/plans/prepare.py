@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.scoring import vote_percent
+from basketry.sources.tables import materialize
 
 
 def user_products(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -115,9 +116,11 @@ def reorder_flag_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     derived is 1 when the user bought the product in an order with a smaller
     order_number. The earliest order_number per (user, product) is a grouped
-    minimum joined back, so no window holds a hot key's raw lines.
+    minimum joined back, so no window holds a hot key's raw lines. The lines
+    with their user are written once and read by both sides of that join.
     """
-    lu = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id")
+    lu = materialize(lines.join(orders.select("order_id", "user_id", "order_number"), "order_id"),
+                     "lines-with-users")
     first = lu.groupBy("user_id", "product_id").agg(F.min("order_number").alias("_first"))
     return (
         lu.join(first, ["user_id", "product_id"])

@@ -1,0 +1,67 @@
+"""Cutting texts where a byte-level tokenizer always cuts them too.
+
+Byte-level pre-tokenizers attach one space to the word behind it, so a text may be cut in
+front of every space that no white space follows. The pieces repeat a lot, which lets an
+encoder work once per distinct piece and look the rest up.
+"""
+
+from __future__ import annotations
+
+import gc
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+_SPACE_RUN = re.compile(r" \s")
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's cycle collector while large tables of plain tuples grow."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
+class PieceCache:
+    """Encodes texts piece by piece, remembering up to `limit` pieces.
+
+    `encode` turns a list of strings into a list of little-endian id bytes. The memory is
+    emptied when it is full, which changes the speed only.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+        self.encode, self.limit = encode, limit
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        with no_cycle_search():
+            return self._encode_all(texts)
+
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        whole = [i for i, text in enumerate(texts) if _SPACE_RUN.search(text)]
+        apart = set(whole)
+        out: list[bytes] = [b""] * len(texts)
+        for i, ids in zip(whole, self.encode([texts[i] for i in whole]) if whole else []):
+            out[i] = ids
+        for i, text in enumerate(texts):
+            if i not in apart and text:
+                first, *rest = text.split(" ")
+                out[i] = self._look_up([first, *[" " + x for x in rest]] if rest else [first])
+        return out
+
+    def _look_up(self, pieces: list[str]) -> bytes:
+        known = self.known
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:
+            new = list({x for x in pieces if x not in known})
+            if len(known) + len(new) > self.limit:
+                known.clear()
+                new = list(set(pieces))
+            known.update(zip(new, self.encode(new)))
+            return b"".join(map(known.__getitem__, pieces))

@@ -18,15 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from basketry.llm.pieces import PieceCache
+from basketry.llm.word_cache import WordCache
 
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_TRANSITIONS = 600_000
-MAX_WORDS = 250_000
+MAX_TRANSITIONS = 800_000
+OPENING_BYTES = 6
+BLOCK_BYTES = 4096
+NO_MERGE = 1 << 60
+BYTES = [bytes((i,)) for i in range(256)]
 TEXTS_PER_STEP = 256
 NOTHING = -1
 
@@ -46,72 +47,92 @@ class BpeTransducer:
         self.written = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
         self.open_prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.fitting: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, tuple[list, list]] = {}
         self._restart()
 
     def _restart(self) -> None:
-        # A state: the last token written, the bytes since, and every position in them where
-        # a later token may begin, with the tokens that lead there. The end comes last.
-        self.states: list[tuple[int, bytes, tuple]] = [(NOTHING, b"", ((0, ()),))]
+        # A state: the bytes since the last token written, and every position in them where a
+        # later token may begin, with the written token and those that lead there. The end
+        # comes last.
+        self.states: list[tuple[bytes, list]] = [(b"", [(0, (NOTHING,))])]
         self.numbers: dict[tuple[int, bytes], int] = {(NOTHING, b""): 0}
         self.moves: dict[int, tuple[int, bytes]] = {}
         self.endings: dict[int, bytes] = {}
+        self.openings: dict[bytes, tuple[int, bytes]] = {}
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """Apply merges by rank to a short byte string; the definition the states are built from."""
-        parts = [data[i:i + 1] for i in range(len(data))]
+    def _edges(self, token: int) -> tuple[list, list]:
+        """What stands at the left and right end of a token while merges build it.
+
+        Each entry is (bytes, rank that makes them, rank that merges them further).
+        """
+        data = self.token_bytes[token]
+        parts, made = [data[i:i + 1] for i in range(len(data))], -1
+        left, right = [(parts[0], -1)], [(parts[-1], -1)]
         while len(parts) > 1:
-            best, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 60:
-                break
+            made, at = min((self.ranks.get(a + b, NO_MERGE), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            if at == 0:
+                left.append((parts[0], made))
+            if at == len(parts) - 1:
+                right.append((parts[-1], made))
+        edges = self.edges[token] = tuple(
+            [(part, since, until) for (part, since), (_, until) in zip(side, [*side[1:], (b"", NO_MERGE)])]
+            for side in (left, right))
+        return edges
 
     def _fits(self, left: int, right: int) -> bool:
-        if left == NOTHING:
-            return True
-        known = self.fitting.get((left, right))
-        if known is None:
-            a, b = self.token_bytes[left], self.token_bytes[right]
-            known = self.merge(a + b) == [a, b]
-            if len(self.fitting) > MAX_TRANSITIONS:
-                self.fitting.clear()
-            self.fitting[left, right] = known
-        return known
+        """Whether the second token may follow the first in an encoding.
+
+        It may not if a merge across their border comes before one of its parts is merged
+        away inside its own token; of equal merges the one further left comes first.
+        """
+        fits = True
+        if left != NOTHING:
+            ends = (self.edges.get(left) or self._edges(left))[1]
+            starts = (self.edges.get(right) or self._edges(right))[0]
+            for a, a_since, a_until in ends:
+                for b, b_since, b_until in starts:
+                    if b_since < a_until and a_since <= b_until:
+                        rank = self.ranks.get(a + b)
+                        if rank is not None and rank < a_until and rank <= b_until and rank > a_since and rank > b_since:
+                            fits = False
+        if len(self.fitting) > MAX_TRANSITIONS:
+            self.fitting.clear()
+        self.fitting[left, right] = fits
+        return fits
 
     def _build(self, state: int, byte: int) -> tuple[int, bytes]:
-        written, tail, live = self.states[state]
-        tail += bytes((byte,))
+        tail, live = self.states[state]
+        tail += BYTES[byte]
+        get, fitting, opens = self.ranks.get, self.fitting, self.open_prefixes
         for begin, path in live:
-            token = self.ranks.get(tail[begin:])
-            if token is not None and self._fits(path[-1] if path else written, token):
-                break
-        live = [x for x in live if tail[x[0]:] in self.open_prefixes]
+            token = get(tail[begin:])
+            if token is not None:
+                fits = fitting.get((path[-1], token))
+                if fits or fits is None and self._fits(path[-1], token):
+                    break
+        live = [x for x in live if tail[x[0]:] in opens]
         live.append((len(tail), (*path, token)))
 
+        # Write the next token once every live position follows it.
         out = b""
-        while live[0][1]:
-            first = live[0][1][0]
-            if any(path[0] != first for _, path in live):
+        while len(live[0][1]) > 1:
+            first = live[0][1][1]
+            if len(live) > 1 and any(path[1] != first for _, path in live):
                 break
             out += self.written[first]
             length = len(self.token_bytes[first])
-            written, tail = first, tail[length:]
+            tail = tail[length:]
             live = [(position - length, path[1:]) for position, path in live]
-        key = (written, tail)
+        key = (live[0][1][0], tail)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
-            self.states.append((written, tail, tuple(live)))
+            self.states.append((tail, live))
         return number, out
 
-    def _finish(self, state: int) -> bytes:
-        return b"".join(self.written[token] for token in self.states[state][2][-1][1])
-
-    def encode(self, data: bytes) -> bytes:
-        """Token ids of one byte string, as little-endian 32-bit integers."""
-        if len(self.moves) > MAX_TRANSITIONS:
-            self._restart()
-        moves, state, out = self.moves, 0, bytearray()
+    def _run(self, state: int, data: bytes) -> tuple[int, bytes]:
+        moves, out = self.moves, b""
         for byte in data:
             move = moves.get(state << 8 | byte)
             if move is None:
@@ -119,11 +140,27 @@ class BpeTransducer:
             state, tokens = move
             if tokens:
                 out += tokens
+        return state, out
+
+    def encode(self, data: bytes) -> bytes:
+        """Token ids of one byte string, as little-endian 32-bit integers."""
+        if len(self.moves) > MAX_TRANSITIONS:
+            self._restart()
+        opening = self.openings.get(data[:OPENING_BYTES])
+        if opening is None:
+            opening = self.openings[data[:OPENING_BYTES]] = self._run(0, data[:OPENING_BYTES])
+        state, out = opening
+        if len(data) > OPENING_BYTES:
+            # Long words go through in blocks, so that joining their ids stays linear.
+            blocks = [out]
+            for at in range(OPENING_BYTES, len(data), BLOCK_BYTES):
+                state, out = self._run(state, data[at:at + BLOCK_BYTES])
+                blocks.append(out)
+            out = b"".join(blocks)
         ending = self.endings.get(state)
         if ending is None:
-            ending = self.endings[state] = self._finish(state)
-        out += ending
-        return bytes(out)
+            ending = self.endings[state] = b"".join(self.written[x] for x in self.states[state][1][-1][1][1:])
+        return out + ending
 
 
 class StreamDecoder:
@@ -165,30 +202,16 @@ class StreamDecoder:
         return rest
 
 
-_loaded: dict[str, tuple[PieceCache, StreamDecoder]] = {}
+_loaded: dict[str, tuple[WordCache, StreamDecoder]] = {}
 
 
-def codec(path: str) -> tuple[PieceCache, StreamDecoder]:
+def codec(path: str) -> tuple[WordCache, StreamDecoder]:
     """Encoder and decoder of a rank file, kept by the Python worker between tasks."""
     if path not in _loaded:
         ranks = read_ranks(path)
         transducer = BpeTransducer(ranks)
-        find = regex.compile(SPLIT).findall
-        words: dict[str, bytes] = {}
-
-        def encode(texts: list[str]) -> list[bytes]:
-            if len(words) > MAX_WORDS:
-                words.clear()
-            out = []
-            for text in texts:
-                parts = find(text)
-                for part in parts:
-                    if part not in words:
-                        words[part] = transducer.encode(part.encode())
-                out.append(b"".join(map(words.__getitem__, parts)))
-            return out
-
-        _loaded[path] = PieceCache(encode), StreamDecoder(ranks)
+        _loaded[path] = (WordCache(lambda words: [transducer.encode(x.encode()) for x in words]),
+                         StreamDecoder(ranks))
     return _loaded[path]
 
 

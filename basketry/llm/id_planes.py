@@ -21,7 +21,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.pieces import PieceCache
+from basketry.llm.word_cache import WordCache
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
@@ -29,7 +29,7 @@ TEXTS_PER_STEP = 128
 PLANES = {"byte": 4, "bit": 32}
 CHUNKS = ("part int, chunk int, first long, n_ids long, kind string, doc_ids array<long>, doc_lengths array<long>, "
           "planes array<binary>")
-_encoders: dict[str, PieceCache] = {}
+_encoders: dict[str, WordCache] = {}
 
 
 def pack(ids: np.ndarray, kind: str = "byte") -> list[bytes]:
@@ -56,7 +56,7 @@ def unpack(planes: list[bytes], n_ids: int, kind: str = "byte") -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, "<u4")
 
 
-def library_encoder(path: str) -> PieceCache:
+def library_encoder(path: str) -> WordCache:
     """An encoder over a tokenizer file of the tokenizers library, kept between tasks."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -69,7 +69,7 @@ def library_encoder(path: str) -> PieceCache:
             return [np.array(x.ids, dtype="<u4").tobytes()
                     for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        _encoders[path] = PieceCache(encode)
+        _encoders[path] = WordCache(encode)
     return _encoders[path]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.llm.bpe_transducer import encode_documents
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.id_planes import read_token_planes, write_token_planes
+from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
 from basketry.session import scratch_path, table_path
 
@@ -55,3 +56,9 @@ def token_plane_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     write_token_planes(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), target, end_id=2)
     return read_token_planes(spark, target)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85% of their four-word shingles."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return jaccard_groups(docs, width=4, similarity=(85, 100))

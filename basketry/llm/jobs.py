@@ -12,6 +12,7 @@ from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.id_planes import read_token_planes, write_token_planes
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
+from basketry.llm.toxicity import fit_toxicity, score_toxicity
 from basketry.session import scratch_path, table_path
 
 
@@ -62,3 +63,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 85% of their four-word shingles."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return jaccard_groups(docs, width=4, similarity=(85, 100))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out of training."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    return score_toxicity(docs, fit_toxicity(docs, labels)).withColumn("held_out", held_out)

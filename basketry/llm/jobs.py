@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe_transducer import encode_documents
 from basketry.llm.byte_shards import shard_by_bytes
+from basketry.llm.decontaminate import find_leaks
 from basketry.llm.id_planes import read_token_planes, write_token_planes
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
@@ -71,3 +72,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
     return score_toxicity(docs, fit_toxicity(docs, labels)).withColumn("held_out", held_out)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return find_leaks(spark.read.parquet(table_path(data_dir, "documents")),
+                      spark.read.parquet(table_path(data_dir, "benchmark")))

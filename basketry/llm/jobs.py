@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from basketry.llm.bpe_transducer import encode_documents
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.decontaminate import find_leaks
+from basketry.llm.html_blocks import extract_text
+from basketry.llm.html_blocks import train as train_labeller
 from basketry.llm.id_planes import read_token_planes, write_token_planes
+from basketry.llm.language_model import score_difference
+from basketry.llm.license_scan import find_licenses
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
@@ -78,3 +82,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return find_leaks(spark.read.parquet(table_path(data_dir, "documents")),
                       spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(spark.read.parquet(table_path(data_dir, "pages")), train_labeller())
+
+
+def quality_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of the documents labelled good predicts each document."""
+    good = spark.read.parquet(table_path(data_dir, "labels")).where("quality = 1").select("doc_id")
+    return score_difference(spark.read.parquet(table_path(data_dir, "documents")), good)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice found in the documents."""
+    return find_licenses(spark.read.parquet(table_path(data_dir, "documents")))

@@ -8,7 +8,8 @@ then; a few spare segments, allotted by the keys they cost against the keys they
 up for it, and the rare text with more empty segments than that also gets the keys of all
 one-deletion neighbours of its segments.
 
-Texts under one key are compared with the smallest set among them, the centre. If two
+Up to SMALL_GROUP texts under one key are compared with each other. Of more, each is compared
+with the smallest set among them, the centre. If two
 of them are similar and share no shingle outside the centre, both are similar to the
 centre, and so already linked. Any other similar pair shares a shingle outside it, which
 becomes the key of the next level. A family of thousands of edited copies is thus settled
@@ -30,9 +31,11 @@ from basketry.llm.components import connected_components
 from basketry.llm.words import distinct_sorted, mix, shingles, text_chunks, word_hashes, word_spans
 from basketry.sources.tables import materialize
 
-BAND_RATIO = 1.5
+BAND_RATIO = 1.3
 MAX_SIZE = 1 << 40
 BROADCAST_IDS = 500_000
+SMALL_GROUP = 64
+PAIRS_AT_ONCE = 1000
 U = np.uint64
 
 
@@ -50,13 +53,16 @@ def size_bands(num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         errors = (den - num) * 2 * top // (den + num)
 
         def keys(spare: int) -> float:
-            """Expected keys of a text in the band, deletion neighbours included."""
-            count, size = errors + 1 + spare, top / math.sqrt(BAND_RATIO)
-            empty = count * (1 - 1 / count) ** size if count > 1 else 0
-            fits = sum(math.exp(-empty) * empty ** i / math.factorial(i) for i in range(spare + 1))
+            """Expected keys of one of the band's smaller texts, deletion neighbours included."""
+            count, size = errors + 1 + spare, top * num / (den * BAND_RATIO)
+            empty = count * (1 - 1 / count) ** size if count > 1 else 0.0
+            if empty < 30:
+                fits = sum(math.exp(-empty) * empty ** i / math.factorial(i) for i in range(min(spare, 90) + 1))
+            else:
+                fits = (1 + math.erf((spare + 0.5 - empty) / math.sqrt(2 * empty))) / 2
             return count + (1 - fits) * (size + count)
 
-        spare = min(range(12), key=keys)
+        spare = min({*range(12), *(errors * i // 60 for i in range(60))}, key=keys)
         segments.append(errors + 1 + spare)
         spares.append(spare)
     return np.array(tops), np.array(segments), np.array(spares)
@@ -164,7 +170,7 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
                                                   pa.array(own[row])], ["key", "size", "id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, PAIRS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, PAIRS_AT_ONCE)):
             pair_centre, pair_id = batch["centre"].to_numpy(), batch["id"].to_numpy()
             wide = batch["crowded"].to_numpy(zero_copy_only=False)
             _, one, of = np.unique(pair_centre, return_index=True, return_inverse=True)
@@ -191,16 +197,23 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
     while True:
         group = Window.partitionBy("key")
         first = F.first(F.struct("size", "id")).over(group.orderBy("size", "id"))
-        pairs = (members.withColumn("centre", first["id"]).withColumn("crowd", F.count("*").over(group))
-                 .withColumn("open", ~F.min("settled").over(group)).where("id <> centre and open")
-                 .groupBy("centre", "id").agg((F.max("crowd") > 2).alias("crowded")))
+        shared = materialize(
+            members.withColumn("centre", first["id"]).withColumn("crowd", F.count("*").over(group))
+            .withColumn("open", ~F.min("settled").over(group)).where("crowd > 1 and open"), "shared-keys")
+        few = shared.where(F.col("crowd") <= SMALL_GROUP).select("key", "size", "id")
+        other = few.select("key", F.col("size").alias("centre_size"), F.col("id").alias("centre"))
+        alike = (F.least("size", "centre_size") * den >= F.greatest("size", "centre_size") * num) & (F.col("centre") < F.col("id"))
+        pairs = (few.join(other, "key").where(alike).select("centre", "id", F.lit(False).alias("crowded"))
+                 .unionByName(shared.where((F.col("crowd") > SMALL_GROUP) & (F.col("id") != F.col("centre")))
+                              .select("centre", "id", F.lit(True).alias("crowded")))
+                 .groupBy("centre", "id").agg(F.max("crowded").alias("crowded")))
         pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
             break
         if involved is None:
             ids = pairs.select("id").union(pairs.select("centre")).distinct()
-            few = ids.count() <= BROADCAST_IDS
-            involved = materialize(texts.join(F.broadcast(ids) if few else ids, "id"), "paired-texts")
+            small = ids.count() <= BROADCAST_IDS
+            involved = materialize(texts.join(F.broadcast(ids) if small else ids, "id"), "paired-texts")
         compared = materialize(
             pairs.join(involved, "id").join(involved.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")),
                                             "centre")

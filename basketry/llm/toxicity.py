@@ -19,7 +19,7 @@ from basketry.llm.words import _BASE_INV, _BYTE_CODE, _BASE, _power_table, mix,
 
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6)
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 5_000
 SAMPLE_CHARS = 20_000
 ROUNDS = 60
 MIN_SURPRISE = 6.0

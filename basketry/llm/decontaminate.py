@@ -111,7 +111,11 @@ def _find_part(docs: DataFrame, rows: list, id_col: str, text_col: str) -> DataF
     weight = np.log((1 + total) / (1 + frequency))
     telling = frequency <= max(10, COMMON_SHARE * total)
     # A copy of 60% of an item's words holds at least about half of its telling words.
-    needed = max(1, min(len(set(t[telling[t]].tolist())) for t in item_terms) // 2)
+    member = np.zeros((len(vocabulary), len(items)), np.uint8)
+    for i, term in enumerate(item_terms):
+        member[term[telling[term]], i] = 1
+    needed_of = member.sum(0, dtype=np.int64) // 2
+    needed = int(needed_of.min())
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +131,7 @@ def _find_part(docs: DataFrame, rows: list, id_col: str, text_col: str) -> DataF
                         if hits[end] - hits[at] >= needed:
                             some = term[at:end]
                             some = some[some >= 0]
-                            if len(np.unique(some[telling[some]])) >= needed:
+                            if (member[np.unique(some[telling[some]])].sum(0, dtype=np.int64) >= needed_of).any():
                                 ids.append(row)
                                 found.append(some.astype(np.int32))
                 if ids:

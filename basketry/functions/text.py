@@ -12,7 +12,7 @@ WS_CLASS = "[ \\t\\n\\r\\f\\x0B]"
 
 def strip_ws(c: Column) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.regexp_replace(c, f"^{WS_CLASS}+|{WS_CLASS}+\\z", "")
 
 
 def squeeze_ws(c: Column) -> Column:

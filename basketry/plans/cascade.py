@@ -137,9 +137,9 @@ def basket_candidates(stage1: DataFrame, requests: DataFrame, top_products: Data
     )
     w = Window.partitionBy("request_id").orderBy("cart_position", "order_rank", "item_rank")
     pool = (cands.withColumn("pos", F.row_number().over(w))
-            .where(F.col("pos") <= 5 * F.col("total") + 1)
+            .where(F.col("pos") <= 5 * F.col("total").cast("long") + 1)
             .select("request_id", F.col("product_id").alias("id"), "pos", "total"))
-    return (vote_rank(pool, 4 * F.col("total")).withColumnRenamed("id", "product_id")
+    return (vote_rank(pool, 4 * F.col("total").cast("long")).withColumnRenamed("id", "product_id")
             .select("request_id", "rank", "product_id", "votes", "rec_percent", "total"))
 
 

@@ -95,7 +95,9 @@ def _write_cleaned(spark, cleaned: clean.Cleaned, out_dir, name) -> DataFrame:
     both = (cleaned.accepted.withColumn("status", F.lit("clean"))
             .unionByName(cleaned.quarantine.withColumn("status", F.lit("quarantine")), allowMissingColumns=True))
     write_table(both, path, partition_by=["status"])
-    return spark.read.parquet(f"{path}/status=clean").select(*cleaned.accepted.columns)
+    # Read from the root with the known schema: without accepted rows there is no clean partition.
+    return (spark.read.schema(both.schema).parquet(path).where(F.col("status") == "clean")
+            .select(*cleaned.accepted.columns))
 
 
 # ---------------------------------------------------------------- loading
@@ -711,8 +713,9 @@ def holdout_scores(final: DataFrame, held: DataFrame, lines: DataFrame) -> DataF
     recs = final.select(F.col("request_id").alias("user_id"), "product_id").distinct()
     n_rec = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("recommended"))
     n_rel = truth.groupBy("user_id", "order_id").agg(F.count(F.lit(1)).alias("relevant"))
-    n_hit = truth.join(recs, ["user_id", "product_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"))
-    return (n_rel.join(n_rec, "user_id", "left").join(n_hit, "user_id", "left")
+    n_hit = (truth.join(recs, ["user_id", "product_id"]).groupBy("user_id", "order_id")
+             .agg(F.count(F.lit(1)).alias("hits")))
+    return (n_rel.join(n_rec, "user_id", "left").join(n_hit, ["user_id", "order_id"], "left")
             .fillna(0, ["recommended", "hits"])
             .select("user_id", F.col("order_id").alias("held_out_order_id"), "recommended", "relevant", "hits",
                     F.when(F.col("recommended") > 0, F.col("hits") / F.col("recommended")).otherwise(0.0)

@@ -34,7 +34,7 @@ from basketry.sources.tables import materialize
 BAND_RATIO = 1.3
 MAX_SIZE = 1 << 40
 BROADCAST_IDS = 500_000
-SMALL_GROUP = 64
+SMALL_GROUP = 200
 PAIRS_AT_ONCE = 1000
 U = np.uint64
 
@@ -150,10 +150,9 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
     same = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = (sets.join(same.where("copies > 1"), ["set_a", "set_b"]).where("id <> first")
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
-    # Sets that fill over a thousandth of the table, so at most a thousand: only the first row
-    # of each goes on. Other copies go on too and meet their first under every key.
-    heavy = {(r.set_a, r.set_b): r.first for r in
-             same.where(F.col("copies") > F.greatest(F.lit(1), F.lit(sets.count() / 1000))).collect()}
+    # Of equal sets only the first row goes on.
+    repeats = copies.select(F.col("a").alias("id")).distinct()
+    single = texts.join(F.broadcast(repeats) if repeats.count() <= BROADCAST_IDS else repeats, "id", "left_anti")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,11 +160,6 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
             for start, values, bounds in shingle_sets(batch["text"], width):
                 row, key = segment_keys(values, bounds, num, den)
                 sizes, own = np.diff(bounds), ids[start:start + len(bounds) - 1]
-                if heavy:
-                    named = zip(_sums(values, bounds).view(np.int64).tolist(),
-                                _sums(mix(~values), bounds).view(np.int64).tolist(), own.tolist())
-                    keep = np.array([heavy.get((a, b), i) == i for a, b, i in named])[row]
-                    row, key = row[keep], key[keep]
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(sizes[row].astype(np.int64)),
                                                   pa.array(own[row])], ["key", "size", "id"])
 
@@ -192,7 +186,7 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
                 [pa.array(pair_centre), pa.array(pair_id), pa.array(linked),
                  pa.array(more, pa.list_(pa.int64()))], ["centre", "id", "linked", "more"])
 
-    members = texts.mapInArrow(keys, "key long, size long, id long").withColumn("settled", F.lit(False))
+    members = single.mapInArrow(keys, "key long, size long, id long").withColumn("settled", F.lit(False))
     found, involved = [copies], None
     while True:
         group = Window.partitionBy("key")

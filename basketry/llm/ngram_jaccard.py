@@ -12,7 +12,8 @@ Up to SMALL_GROUP texts under one key are compared with each other. Of more, eac
 with the smallest set among them, the centre. If two
 of them are similar and share no shingle outside the centre, both are similar to the
 centre, and so already linked. Any other similar pair shares a shingle outside it, which
-becomes the key of the next level. A family of thousands of edited copies is thus settled
+becomes the key of the next level. Keys are taken from the rarest shingles first, so a passage
+that many texts quote seldom becomes one; any common order finds every pair. A family of thousands of edited copies is thus settled
 by one comparison per copy and not by all pairs. Shingles are compared by 64-bit hashes.
 """
 
@@ -36,6 +37,7 @@ MAX_SIZE = 1 << 40
 BROADCAST_IDS = 500_000
 SMALL_GROUP = 200
 PAIRS_AT_ONCE = 1000
+FREQUENT_SHINGLES = 200_000
 U = np.uint64
 
 
@@ -163,6 +165,21 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(sizes[row].astype(np.int64)),
                                                   pa.array(own[row])], ["key", "size", "id"])
 
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shingles that stand in several texts of a chunk, with the number of texts."""
+        for batch in batches:
+            for _, values, _ in shingle_sets(batch["text"], width):
+                shingle, count = np.unique(values, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shingle[count > 1].view(np.int64)), pa.array(count[count > 1])],
+                                                 ["shingle", "texts"])
+
+    def rarest_first(values: np.ndarray) -> np.ndarray:
+        """Values in one order for all texts: by the number of texts, then by hash."""
+        if not len(frequent):
+            return values
+        at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+        return values[np.argsort(np.where(frequent[at] == values, texts_with[at], 0), kind="stable")]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, PAIRS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, PAIRS_AT_ONCE)):
             pair_centre, pair_id = batch["centre"].to_numpy(), batch["id"].to_numpy()
@@ -181,7 +198,8 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
                     extra = mine[~inside] if wide[i] else mine[:0]
                     # Shingles outside the centre that any further partner has to share.
                     needed = max(1, -(-num * (len(mine) + len(centre)) // (num + den)) - common)
-                    more.append(extra[:max(0, len(extra) - needed + 1)].view(np.int64))
+                    chosen = max(0, len(extra) - needed + 1)
+                    more.append((rarest_first(extra) if chosen else extra)[:chosen].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pair_centre), pa.array(pair_id), pa.array(linked),
                  pa.array(more, pa.list_(pa.int64()))], ["centre", "id", "linked", "more"])
@@ -208,6 +226,11 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
             ids = pairs.select("id").union(pairs.select("centre")).distinct()
             small = ids.count() <= BROADCAST_IDS
             involved = materialize(texts.join(F.broadcast(ids) if small else ids, "id"), "paired-texts")
+            counts = (involved.mapInArrow(repeated, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+                      .where(F.col("texts") > SMALL_GROUP).orderBy(F.desc("texts"), "shingle").limit(FREQUENT_SHINGLES).toArrow())
+            frequent, texts_with = counts["shingle"].to_numpy().view(U), counts["texts"].to_numpy()
+            order = np.argsort(frequent)
+            frequent, texts_with = frequent[order], texts_with[order]
         compared = materialize(
             pairs.join(involved, "id").join(involved.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")),
                                             "centre")

@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pytest
 
+from basketry.llm import ngram_jaccard
 from basketry.llm.bpe_transducer import codec, encode_documents, read_ranks, stream
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.decontaminate import find_leaks
@@ -53,7 +54,9 @@ def texts():
     return odd + edited + [prose(rng, rng.randint(5, 80)) for _ in range(60)] + edited[:3]
 
 
-def test_groups_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("small_group", [ngram_jaccard.SMALL_GROUP, 4])
+def test_groups_equal_brute_force(spark, texts, monkeypatch, small_group):
+    monkeypatch.setattr(ngram_jaccard, "SMALL_GROUP", small_group)
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())

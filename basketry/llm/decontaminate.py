@@ -1,11 +1,10 @@
-"""Benchmark items inside documents, also lightly reworded ones.
-
-Documents are cut into overlapping passages long enough to hold any item. Passages that
-share informative words with the benchmark form a TF-IDF matrix, whose leading right singular
-vectors come from a randomised SVD: each task adds up its part of A'AX, a few columns wide,
-and only those sums meet. Passages and items close to each other in that space are
-candidates, and the longest common subsequence of their words decides, with the words of the
-item's last sentence, its answer, as a second check for reworded items.
+"""Benchmark items inside documents, also reworded ones.
+
+Documents are cut into overlapping passages, sized by the length of the items searched for. A
+passage can only hold a share of an item's words in order if it holds that share of them in any
+order, so counting shared words, each as often as both sides have it, finds every candidate.
+The longest common subsequence of their words then decides, with the words of the item's last
+sentence, its answer, as a second check for reworded items.
 """
 
 from __future__ import annotations
@@ -21,11 +20,9 @@ from pyspark.sql import functions as F
 from basketry.llm.words import text_chunks, word_hashes, word_spans
 from basketry.sources.tables import materialize
 
-COMMON_SHARE = 0.02
 ITEMS_AT_ONCE = 480
-SPARE_RANK = 32
-TERM_BLOCK = 512
-MIN_COSINE = 0.25
+MIN_BLOCK = 64
+WORDS_AT_ONCE = 16_384
 SURE_OVERLAP = 0.8
 MIN_OVERLAP = 0.6
 
@@ -52,6 +49,69 @@ def _words(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each one of a sorted array."""
+    place = np.arange(len(values))
+    return place - np.maximum.accumulate(np.where(np.append(True, values[1:] != values[:-1])[:len(values)], place, 0))
+
+
+class ItemIndex:
+    """Items of similar length, and the search for them in the words of texts.
+
+    Passages are two blocks long and start at every block. A block has at least twice as many
+    words as an item, so some passage holds a copy whole even if it has grown to twice its length.
+    """
+
+    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], block: int):
+        self.ids, words, answers = zip(*items)
+        self.block = block
+        self.vocabulary = np.unique(np.concatenate(words))
+        self.terms = [np.searchsorted(self.vocabulary, w) for w in words]
+        self.answers = [np.searchsorted(self.vocabulary, a) for a in answers]
+        self.needed = np.ceil(MIN_OVERLAP * np.array([len(w) for w in words]) - 1e-9).astype(np.min_scalar_type(block))
+        # One row for the first, second, ... occurrence of a term, telling which items have it.
+        ordered = [np.sort(t) for t in self.terms]
+        self.most = np.zeros(len(self.vocabulary), np.int64)
+        for t in ordered:
+            np.maximum.at(self.most, t, _repeats(t) + 1)
+        self.first = np.cumsum(self.most) - self.most
+        self.holds = np.zeros((self.most.sum(), len(items)), np.min_scalar_type(block))
+        for i, t in enumerate(ordered):
+            self.holds[self.first[t] + _repeats(t), i] = 1
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
+        """(row, item id, overlap, answer) of every passage that holds an item."""
+        term = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        term = np.where(self.vocabulary[term] == words, term, -1)
+        count = np.diff(bounds)
+        passages = np.where(count > 0, np.maximum(-(-count // self.block) - 1, 1), 0)
+        row = np.repeat(np.arange(len(count)), passages)
+        start = bounds[row] + (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * self.block
+        size = np.minimum(start + 2 * self.block, bounds[row + 1]) - start
+        step = max(1, WORDS_AT_ONCE // self.block)
+        for low in range(0, len(row), step):
+            sizes = size[low:low + step]
+            before = np.cumsum(sizes) - sizes
+            some = term[np.repeat(start[low:low + step] - before, sizes) + np.arange(sizes.sum())]
+            key = np.sort((np.repeat(np.arange(len(sizes)), sizes) * len(self.vocabulary) + some)[some >= 0])
+            of, known = np.divmod(key, len(self.vocabulary))
+            repeat = _repeats(key)
+            useful = repeat < self.most[known]
+            of, line = of[useful], (self.first[known] + repeat)[useful]
+            if not len(of):
+                continue
+            opens = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+            shared = np.add.reduceat(self.holds[line], opens, axis=0, dtype=self.holds.dtype)
+            for p, i in zip(*np.nonzero(shared >= self.needed)):
+                at = low + of[opens[p]]
+                passage = term[start[at]:start[at] + size[at]]
+                overlap = common_words(self.terms[i], passage) / len(self.terms[i])
+                if overlap >= MIN_OVERLAP:
+                    answer = common_words(self.answers[i], passage) * 2 > len(self.answers[i])
+                    if answer or overlap >= SURE_OVERLAP:
+                        yield int(row[at]), self.ids[i], overlap, answer
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item whose text it holds.
 
@@ -59,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     and answer (whether most of its last sentence is among them). An item counts as found
     from an overlap of 0.8, or from 0.6 with its answer. Null and empty texts match nothing;
     repeated items are reported under each item_id; other columns are ignored. Items are
-    searched for in parts of ITEMS_AT_ONCE, so that each part spans its own latent space.
+    searched for in parts of ITEMS_AT_ONCE, which bounds the memory of a task.
     """
     texts = benchmark.where("text is not null").select("item_id", "text").distinct()
     parts = max(1, -(-texts.count() // ITEMS_AT_ONCE))
@@ -73,140 +133,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def _find_part(docs: DataFrame, rows: list, id_col: str, text_col: str) -> DataFrame:
-    spark = docs.sparkSession
-    items = [(r.item_id, w) for r, w in zip(rows, _words([r.text for r in rows])) if len(w)]
-    schema = f"{id_col} long, item_id long, overlap double, answer boolean"
-    if not items:
-        return spark.createDataFrame([], schema)
-    answers = _words([re.split(r"(?<=[.?!])\s+", r.text.strip())[-1] for r in rows if r.text.split()])
-    vocabulary = np.unique(np.concatenate([w for _, w in items]))
-    item_terms = [np.searchsorted(vocabulary, w) for _, w in items]
-    width = 2 * max(64, max(map(len, item_terms)))
-    texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
-
-    def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary term of every word, -1 for other words, and the row bounds."""
-        start, end, bounds = word_spans(data, offsets)
-        words = word_hashes(data, start, end)
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        return np.where(vocabulary[at] == words, at, -1), bounds
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, count = np.zeros(len(vocabulary), np.int64), 0
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch["text"]):
-                term, bounds = terms(data, offsets)
-                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[term >= 0]
-                pairs = np.unique(row * len(vocabulary) + term[term >= 0])
-                seen += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-                count += len(bounds) - 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(np.flatnonzero(seen), -1)),
-                                          pa.array(np.append(seen[seen > 0], count))], ["term", "docs"])
-
-    counted = texts.mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
-    term_at, seen = counted["term"].to_numpy(), counted["docs"].to_numpy()
-    total = max(1, int(seen[term_at == -1].sum()))
-    frequency = np.zeros(len(vocabulary))
-    frequency[term_at[term_at >= 0]] = seen[term_at >= 0]
-    weight = np.log((1 + total) / (1 + frequency))
-    telling = frequency <= max(10, COMMON_SHARE * total)
-    # A copy of 60% of an item's words holds at least about half of its telling words.
-    member = np.zeros((len(vocabulary), len(items)), np.uint8)
-    for i, term in enumerate(item_terms):
-        member[term[telling[term]], i] = 1
-    needed_of = member.sum(0, dtype=np.int64) // 2
-    needed = int(needed_of.min())
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    answers = _words([(re.split(r"(?<=[.?!])\s+", r.text.strip()) or [""])[-1] for r in rows])
+    groups: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    for r, words, answer in zip(rows, _words([r.text for r in rows]), answers):
+        if len(words):
+            groups.setdefault(max(MIN_BLOCK, 1 << (2 * len(words) - 1).bit_length()), []).append((r.item_id, words, answer))
+    shared = docs.sparkSession.sparkContext.broadcast([ItemIndex(items, block) for block, items in sorted(groups.items())])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for first_row, data, offsets in text_chunks(batch["text"]):
-                term, bounds = terms(data, offsets)
-                hits = np.concatenate(([0], np.cumsum((term >= 0) & telling[np.maximum(term, 0)])))
-                ids, found = [], []
-                for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first_row):
-                    if hits[b] - hits[a] < needed:
-                        continue
-                    for at in range(a, max(a + 1, b - width // 2), width // 2):
-                        end = min(at + width, b)
-                        if hits[end] - hits[at] >= needed:
-                            some = term[at:end]
-                            some = some[some >= 0]
-                            if (member[np.unique(some[telling[some]])].sum(0, dtype=np.int64) >= needed_of).any():
-                                ids.append(row)
-                                found.append(some.astype(np.int32))
-                if ids:
-                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(ids)), pa.array(found, pa.list_(pa.int32()))],
-                                                     ["id", "terms"])
-
-    held = materialize(texts.mapInArrow(passages, "id long, terms array<int>"), "passages")
-
-    def vectors(sequences: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        """TF-IDF rows of unit length, times the basis."""
-        out = np.zeros((len(sequences), basis.shape[1]))
-        for i, sequence in enumerate(sequences):
-            term, count = np.unique(sequence, return_counts=True)
-            value = count * weight[term]
-            out[i] = value @ basis[term] / max(np.linalg.norm(value), 1e-12)
-        return out
-
-    def spread(sequences: list[np.ndarray], basis: np.ndarray, out: np.ndarray) -> None:
-        """Add A'(A basis) of some rows to `out`."""
-        for sequence, image in zip(sequences, vectors(sequences, basis)):
-            term, count = np.unique(sequence, return_counts=True)
-            value = count * weight[term]
-            out[term] += np.outer(value / max(np.linalg.norm(value), 1e-12), image)
-
-    def multiply(basis: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast(basis)
-
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(shared.value.shape)
-            for batch in batches:
-                spread([np.array(x) for x in batch["terms"].to_pylist()], shared.value, out)
-            blocks = [b for b in range(0, len(out), TERM_BLOCK) if out[b:b + TERM_BLOCK].any()]
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()),
-                                              pa.array([out[b:b + TERM_BLOCK].tobytes() for b in blocks], pa.binary())],
-                                             ["block", "sums"])
-
-        def combine(table: pa.Table) -> pa.Table:
-            sums = sum(np.frombuffer(x.as_py()) for x in table["sums"])
-            return pa.table([table["block"].slice(0, 1), pa.array([sums.tobytes()], pa.binary())], names=["block", "sums"])
-
-        result = np.zeros(basis.shape)
-        summed = held.mapInArrow(part, "block long, sums binary").groupBy("block").applyInArrow(combine, "block long, sums binary")
-        for row in summed.toLocalIterator():
-            block = np.frombuffer(bytes(row.sums)).reshape(-1, basis.shape[1])
-            result[row.block:row.block + len(block)] = block
-        # The items are rows of the matrix too, heavy enough for the space to hold them all.
-        own = np.zeros(basis.shape)
-        spread(item_terms, basis, own)
-        return result + item_weight * own
-
-    item_weight = 1 + held.count()
-    rank = min(len(items) + SPARE_RANK, len(vocabulary))
-    start = np.random.default_rng(7).standard_normal((len(vocabulary), rank))
-    frame = np.linalg.qr(multiply(start))[0]
-    values, turn = np.linalg.eigh(frame.T @ multiply(frame))
-    basis = frame @ turn[:, values > 1e-12 * values.max()]
-    item_vectors = vectors(item_terms, basis)
-    item_vectors /= np.maximum(np.linalg.norm(item_vectors, axis=1, keepdims=True), 1e-12)
-    answer_terms = [np.searchsorted(vocabulary, a) for a in answers]
-    shared = spark.sparkContext.broadcast((basis, item_vectors))
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, item_vectors = shared.value
-        for batch in batches:
-            ids, found = batch["id"].to_pylist(), []
-            for at in range(0, len(ids), 512):
-                sequences = [np.array(x) for x in batch["terms"].slice(at, 512).to_pylist()]
-                close = vectors(sequences, basis) @ item_vectors.T >= MIN_COSINE
-                for p, i in zip(*np.nonzero(close)):
-                    overlap = common_words(item_terms[i], sequences[p]) / len(item_terms[i])
-                    if overlap >= MIN_OVERLAP:
-                        answer = common_words(answer_terms[i], sequences[p]) * 2 > len(answer_terms[i])
-                        if answer or overlap >= SURE_OVERLAP:
-                            found.append({id_col: ids[at + p], "item_id": items[i][0], "overlap": overlap, "answer": answer})
-            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
-                (id_col, pa.int64()), ("item_id", pa.int64()), ("overlap", pa.float64()), ("answer", pa.bool_())]))
-
-    return held.mapInArrow(check, schema)
+                start, end, bounds = word_spans(data, offsets)
+                words = word_hashes(data, start, end)
+                found += [(first_row + row, *leak) for index in shared.value for row, *leak in index.search(words, bounds)]
+            row, item, overlap, answer = zip(*found) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(overlap, pa.float64()),
+                 pa.array(answer, pa.bool_())], ["id", "item_id", "overlap", "answer"])
+
+    return (docs.selectExpr(f"cast(`{id_col}` as long) as id", f"`{text_col}` as text")
+            .mapInArrow(search, "id long, item_id long, overlap double, answer boolean").withColumnRenamed("id", id_col))

@@ -147,6 +147,20 @@ def test_benchmark_items_are_found(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_other_rare_words_are_found(spark):
+    rng = random.Random(9)
+    common = [f"c{i}" for i in range(20)]
+    filler = [" ".join(rng.choices(common, k=150)) for _ in range(300)]
+    # 24 common words in an order of their own and 12 rare ones, 11 of which the copy replaces.
+    words = [f"rare{i}" if i % 3 == 2 else rng.choice(common) for i in range(36)]
+    copy = [w if i % 3 != 2 or i == 35 else f"new{i}" for i, w in enumerate(words)]
+    item = " ".join(words[:30]) + ". " + " ".join(words[30:])
+    copied = " ".join(copy[:29] + ["new29."] + copy[30:])
+    docs = make_docs(spark, [copied, *filler])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.answer) for r in find_leaks(docs, benchmark).where("doc_id = 0").collect()] == [(0, 7, True)]
+
+
 def test_articles_of_two_layouts(spark):
     plain = ("<html><head><title>no</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/x>Home</a></li></ul></nav>"
              "<article><h1>A &amp; B</h1><p>First\n  <b>bold</b> text of the story.<p>Second part of it, with more words.</article>"

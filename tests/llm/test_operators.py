@@ -161,6 +161,14 @@ def test_benchmark_items_with_other_rare_words_are_found(spark):
     assert [(r.doc_id, r.item_id, r.answer) for r in find_leaks(docs, benchmark).where("doc_id = 0").collect()] == [(0, 7, True)]
 
 
+def test_benchmark_items_beside_a_repeated_word_are_found(spark):
+    rng = random.Random(10)
+    item = prose(rng, 20) + " avec."
+    docs = make_docs(spark, ["avec " * 100 + item + " avec" * 100, *[prose(rng, 200) for _ in range(40)]])
+    benchmark = spark.createDataFrame([(3, item), (4, "avec " + prose(rng, 20))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.overlap) for r in find_leaks(docs, benchmark).collect()] == [(0, 3, 1.0)]
+
+
 def test_articles_of_two_layouts(spark):
     plain = ("<html><head><title>no</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/x>Home</a></li></ul></nav>"
              "<article><h1>A &amp; B</h1><p>First\n  <b>bold</b> text of the story.<p>Second part of it, with more words.</article>"

@@ -9,11 +9,12 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from basketry.llm import ngram_jaccard
+from basketry.llm import language_model, ngram_jaccard
 from basketry.llm.bpe_transducer import codec, encode_documents, read_ranks, stream
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.decontaminate import find_leaks
@@ -187,6 +188,30 @@ def test_language_model_prefers_the_target_style(spark):
     assert score[80] == score[81] == 0
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_language_model_counts_every_word(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "FREQUENT_BIGRAMS", max(1, frequent))
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randint(1, 30))) for _ in range(60)]
+    wanted = set(range(0, 60, 3))
+    words, pairs = ([Counter(), Counter()] for _ in range(2))
+    for i, text in enumerate(texts):
+        side, sequence = int(i not in wanted), text.split()
+        words[side].update([None, *sequence])
+        pairs[side].update(zip([None, *sequence], sequence))
+    distinct = len((words[0] | words[1]).keys() - {None})
+
+    def chance(side, before, word):
+        single = (words[side][word] + 1) / (words[side].total() - words[side][None] + distinct)
+        return (pairs[side][before, word] + 50 * single) / (words[side][before] + 50)
+
+    got = {r.doc_id: r.score for r in score_difference(make_docs(spark, texts), spark.createDataFrame([(i,) for i in wanted], "doc_id long")).collect()}
+    for i, text in enumerate(texts):
+        steps = list(zip([None, *text.split()], text.split()))
+        assert got[i] == pytest.approx(sum(np.log(chance(0, *s) / chance(1, *s)) for s in steps) / len(steps))
+
+
 def test_license_notices(spark):
     rng = random.Random(4)
     docs = make_docs(spark, [prose(rng, 70) + "\nReleased under the MIT License.\n" + prose(rng, 9), prose(rng, 50), None, "",

@@ -21,7 +21,7 @@ from basketry.llm.decontaminate import find_leaks
 from basketry.llm.html_blocks import extract_text, train
 from basketry.llm.id_planes import pack, read_token_planes, unpack, write_token_planes
 from basketry.llm.language_model import score_difference
-from basketry.llm.license_scan import find_licenses
+from basketry.llm.license_scan import all_notices, find_licenses
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
@@ -217,3 +217,14 @@ def test_license_notices(spark):
     docs = make_docs(spark, [prose(rng, 70) + "\nReleased under the MIT License.\n" + prose(rng, 9), prose(rng, 50), None, "",
                              "This work is licensed under the GNU General Public License, version 3."])
     assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == {(0, "MIT"), (4, "GPL-3.0")}
+
+
+def test_license_texts_and_variants(spark):
+    rng = random.Random(11)
+    full = all_notices()
+    names = ["MIT", "Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
+    header = "\n".join(f" * {line}" for line in full["Apache-2.0"][1].splitlines())
+    docs = make_docs(spark, [*[prose(rng, 30) + "\n" + full[name][-1] + prose(rng, 30) for name in names],
+                             "Released under the MIT License", "(Distributed under the MIT License.)", header])
+    got = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert got == {*enumerate(names), (6, "MIT"), (7, "MIT"), (8, "Apache-2.0")}

@@ -228,3 +228,10 @@ def test_license_texts_and_variants(spark):
                              "Released under the MIT License", "(Distributed under the MIT License.)", header])
     got = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
     assert got == {*enumerate(names), (6, "MIT"), (7, "MIT"), (8, "Apache-2.0")}
+
+
+def test_every_separate_license_notice(spark):
+    docs = make_docs(spark, ["Licensed under the Apache License, Version 2.0 and released under the MIT License.",
+                             "Released under the MIT License. one two Released under the MIT License."])
+    got = sorted((r.doc_id, r.license, r.word) for r in find_licenses(docs).collect())
+    assert got == [(0, "Apache-2.0", 0), (0, "MIT", 8), (1, "MIT", 0), (1, "MIT", 7)]

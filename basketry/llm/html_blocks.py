@@ -22,7 +22,8 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 24
 INPUT = PATH_SIZE + WORD_SIZE + 2
 TRAIN_PAGES, BATCH, ROUNDS = 1600, 32, 3
 LEAVES_AT_ONCE = 20_000
-_PIECE = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
+_PIECE = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|textarea|svg)\b"
+                    r"(?:(?<=svg)(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>|[^>]*>.*?(?:</\1\s*>|$))"
                     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "

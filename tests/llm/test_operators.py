@@ -18,7 +18,7 @@ from basketry.llm import language_model, ngram_jaccard
 from basketry.llm.bpe_transducer import codec, encode_documents, read_ranks, stream
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.decontaminate import find_leaks
-from basketry.llm.html_blocks import extract_text, train
+from basketry.llm.html_blocks import blocks, extract_text, train
 from basketry.llm.id_planes import pack, read_token_planes, unpack, write_token_planes
 from basketry.llm.language_model import score_difference
 from basketry.llm.license_scan import all_notices, find_licenses
@@ -179,6 +179,11 @@ def test_articles_of_two_layouts(spark):
     assert got == {1: "A & B\nFirst bold text of the story.\nSecond part of it, with more words.", 2: "", 3: ""}
 
 
+def test_text_after_a_self_closed_svg_is_kept():
+    page = '<p>One</p><svg class="i"/><p>Two</p><SVG><path d="M0"/>no</SVG><p>Three</p>'
+    assert [text for _, text, _ in blocks(page)] == ["One", "Two", "Three"]
+
+
 def test_language_model_prefers_the_target_style(spark):
     rng = random.Random(2)
     docs = make_docs(spark, [" ".join(rng.choices("red green blue" .split() if i % 2 else "one two three".split(), k=40)) for i in range(80)] + [None, ""])

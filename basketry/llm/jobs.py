@@ -13,11 +13,14 @@ from basketry.llm.decontaminate import find_leaks
 from basketry.llm.html_blocks import extract_text
 from basketry.llm.html_blocks import train as train_labeller
 from basketry.llm.id_planes import read_token_planes, write_token_planes
+from basketry.llm.integer_kmeans import cluster_vectors
 from basketry.llm.language_model import score_difference
 from basketry.llm.license_scan import find_licenses
+from basketry.llm.line_dedup import drop_repeated_lines
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
 from basketry.llm.toxicity import fit_toxicity, score_toxicity
+from basketry.llm.whitening import whiten
 from basketry.session import scratch_path, table_path
 
 
@@ -98,3 +101,34 @@ def quality_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice found in the documents."""
     return find_licenses(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings that are not null and hold no null or non-finite component."""
+    usable = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    return spark.read.parquet(table_path(data_dir, "embeddings")).where(usable)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings, in steps of 1/64, on their 16 strongest whitened components.
+
+    `deviation` is null where it does not fit 64 bits.
+    """
+    steps = "transform(embedding, x -> floor(64 * cast(x as double)) + 1000000)"
+    vectors = usable_embeddings(spark, data_dir).select(F.col("vec_id").alias("id"), F.expr(steps).alias("vector"))
+    return (whiten(vectors, components=16).withColumnRenamed("id", "vec_id")
+            .withColumn("deviation", F.expr("try_cast(deviation as long)")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings of 64 components, in steps of 1/256, in 40 clusters after five rounds of k-means."""
+    steps = "transform(embedding, x -> floor(256 * cast(x as double)))"
+    vectors = (usable_embeddings(spark, data_dir).where("size(embedding) = 64")
+               .select(F.col("vec_id").alias("id"), F.expr(steps).alias("vector")))
+    return cluster_vectors(vectors, clusters=40, rounds=5, seed="2").withColumnRenamed("id", "vec_id")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after lines of 40 characters or more found in five documents are dropped."""
+    docs = drop_repeated_lines(spark.read.parquet(table_path(data_dir, "documents")), min_chars=40, min_docs=5)
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -7,30 +7,47 @@ kernel with a dot-product score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.pairwise import pairwise_top_k
+from basketry.sources.tables import materialize
 
 INT_MAX = 2**31 - 1
 
 
 def _surrogates(ids: DataFrame, col: str) -> DataFrame:
-    """Dense 32-bit surrogates for an id column (id, sid), assigned per partition."""
-    distinct = ids.select(col).distinct()
-    indexed = distinct.rdd.map(lambda r: r[0]).zipWithIndex().toDF([col, "sid"])
-    return indexed.withColumn("sid", F.col("sid").cast("int"))
+    """Dense 32-bit surrogates for an id column (id, sid), by ascending id.
+
+    Ids are sorted into ranges and numbered within each from the count of those before it.
+    The map is written once, so every reader sees the same numbers.
+    """
+    parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(ids.select(col).distinct().repartitionByRange(parts, col)
+                         .withColumn("part", F.spark_partition_id()), "id-ranges")
+    # One row per range, so the ordered window runs over a few hundred rows.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("part").agg(F.count("*").alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(col))
+    return materialize(ranged.withColumn("place", place).join(F.broadcast(starts), "part")
+                       .select(col, (F.col("start") + F.col("place") - 1).cast("int").alias("sid")), "id-map")
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01,
             alpha: float = 1.0, seed: int = 42, user_col: str = "order_id",
-            item_col: str = "product_id", rating_col: str = "weight") -> DataFrame:
+            item_col: str = "product_id", rating_col: str = "weight", blocks: int = 16) -> DataFrame:
     """Train implicit ALS and return its factors as (kind, id, features array<float>).
 
     Every parameter is explicit, because library defaults differ between APIs.
     Ids that do not fit in 32 bits are mapped to surrogates for training and
-    mapped back afterwards.
+    mapped back afterwards. ``blocks`` cuts orders and products into that many parts,
+    each solved by one task; the start values, and so the factors, depend on it.
     """
     bounds = ratings.agg(F.min(user_col), F.max(user_col), F.min(item_col), F.max(item_col)).first()
     fits = all(b is not None and 0 <= b <= INT_MAX for b in bounds)
@@ -42,9 +59,6 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: fl
         imap = _surrogates(r, "i")
         r = (r.join(umap, "u").select(F.col("sid").alias("u"), "i", "r")
              .join(imap, "i").select("u", F.col("sid").alias("i"), "r"))
-    # One factor block per core of the cluster (at least Spark's default of 10), so the
-    # per-iteration solves spread over every executor.
-    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True,
               seed=seed, userCol="u", itemCol="i", ratingCol="r", nonnegative=False,
               coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
@@ -76,6 +90,56 @@ def factor_table(model: ALSModel, umap: DataFrame | None = None,
                                       F.col("features").cast("array<float>").alias("features"))))
 
 
+def fold_in(lines: DataFrame, product_factors: DataFrame, reg_param: float = 0.01, alpha: float = 1.0) -> DataFrame:
+    """Factors of orders that the model was not trained on, from its product factors.
+
+    ``lines`` has (order_id, product_id, weight), ``product_factors`` (id, features). Each
+    order gets the least-squares solution that implicit ALS would give it with these
+    products: preference 1 with confidence 1 + alpha * weight for its lines of positive
+    weight, preference 0 for everything else, and regularisation times the number of such
+    lines. Lines of unknown products are ignored; an order without a usable line gets
+    zeros. Returns (order_id, features).
+
+    What all orders share, the products' Gram matrix, is summed once; an order adds only
+    its own lines. No factors yet, or no lines, give zeros or an empty result.
+    """
+    products = product_factors.select(F.col("id").alias("product_id"), F.col("features").cast("array<double>").alias("y"))
+    first = products.first()
+    dims = range(len(first.y) if first else 0)
+    pairs = [(i, j) for i in dims for j in dims if i <= j]
+
+    def upper(weight) -> list:
+        return [F.coalesce(F.sum(weight * F.col("y")[i] * F.col("y")[j]), F.lit(0.0)).alias(f"a_{i}_{j}") for i, j in pairs]
+
+    def square(upper_rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(upper_rows), len(dims), len(dims)))
+        for at, (i, j) in enumerate(pairs):
+            out[:, i, j] = out[:, j, i] = upper_rows[:, at]
+        return out
+
+    shared = square(np.array([list(products.agg(F.lit(0), *upper(F.lit(1.0))).first())[1:]]))
+    weight = F.col("weight") * alpha
+    liked = F.when(F.col("weight") > 0, 1 + weight)
+    # Lines move once, by order; both halves of the aggregation then run in the same task.
+    sums = (lines.select("order_id", "product_id", "weight").join(products, "product_id", "left").repartition("order_id")
+            .groupBy("order_id").agg(
+                F.count(F.when(F.col("y").isNotNull(), liked)).cast("double").alias("n"),
+                *[F.coalesce(F.sum(liked * F.col("y")[i]), F.lit(0.0)).alias(f"b_{i}") for i in dims], *upper(weight)))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([batch.column(c).to_numpy() for c in range(1, batch.num_columns)])
+            n, right, own = values[:, 0], values[:, 1:1 + len(dims)], values[:, 1 + len(dims):]
+            x = np.zeros_like(right)
+            some = n > 0
+            left = shared + square(own[some]) + reg_param * n[some, None, None] * np.eye(len(dims))
+            x[some] = np.linalg.solve(left, right[some][:, :, None])[:, :, 0]
+            features = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(dims), pa.array(x.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), features], ["order_id", "features"])
+
+    return sums.mapInArrow(solve, "order_id long, features array<double>")
+
+
 def formula_factors(user_products: DataFrame, dims: int = 10) -> DataFrame:
     """Deterministic integer stand-in factors for checking the ranking kernels exactly.
 
@@ -114,10 +178,13 @@ def top_products(factors: DataFrame, k: int, orders: DataFrame | None = None,
 
     Ties go to the smaller product_id; products already in the order are not
     excluded. Orders with an all-zero factor get no rows. ``orders`` optionally
-    restricts the scoring to a set of order ids.
+    restricts the scoring to a set of order ids; with a ``want`` column it also
+    lowers ``k`` for each order to the largest number wanted there.
     """
     left = nonzero_order_factors(factors)
-    if orders is not None:
+    if orders is not None and "want" in orders.columns:
+        left = left.join(orders.groupBy(F.col("order_id").alias("key")).agg(F.max("want").alias("want")), "key")
+    elif orders is not None:
         left = left.join(orders.select(F.col("order_id").alias("key")).distinct(), "key", "left_semi")
     right = _as_vectors(factors, "product").withColumn("tie", F.col("key"))
     out = pairwise_top_k(left, right, k, metric="dot", block_rows=block_rows)

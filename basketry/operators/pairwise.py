@@ -155,7 +155,7 @@ def _block_top_k(left: pd.DataFrame, right: pd.DataFrame, k: int, metric: str,
     rows, cols, rk, sc = rows[order], cols[order], rk[order], sc[order]
     first = np.r_[True, rows[1:] != rows[:-1]]
     start_idx = np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))
-    keep = (np.arange(len(rows)) - start_idx) < k
+    keep = (np.arange(len(rows)) - start_idx) < (left["want"].to_numpy()[rows] if "want" in left.columns else k)
     rows, cols, rk, sc = rows[keep], cols[keep], rk[keep], sc[keep]
     return pd.DataFrame({"key": lkey[rows], "nkey": rkey[cols], "ntie": rtie[cols], "score": sc, "skey": rk})
 
@@ -180,7 +180,7 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
     """For every left row, its best ``k`` right rows, exactly.
 
     ``left`` has ``key`` and vector columns; ``right`` has ``key``, ``tie`` and
-    the same vector columns. Left rows are cut into blocks of ``block_rows``,
+    the same vector columns. A ``want`` column on the left lowers ``k`` row by row. Left rows are cut into blocks of ``block_rows``,
     right rows into blocks of ``right_block_rows``; a task scores one pair of
     blocks. Returns (key, rank, nkey, ntie, score, skey), ranked by ``skey``
     descending then ``ntie`` ascending. ``left_rows`` and ``right_rows`` are row
@@ -191,7 +191,8 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
     n_left = left_rows if left_rows is not None else left.count()
     n_right = right_rows if right_rows is not None else right.count()
     bl, br = blocks_for(n_left, block_rows), blocks_for(n_right, right_block_rows)
-    lhs = (left.select(*[F.col(c).alias(c) for c in ["key", *vcols]])
+    want = ["want"] if "want" in left.columns else []
+    lhs = (left.select(*[F.col(c).alias(c) for c in ["key", *vcols, *want]])
            .withColumn("lb", F.pmod(F.xxhash64("key"), F.lit(bl)).cast("int"))
            .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
     rhs = (right.select(*[F.col(c).alias(c) for c in ["key", "tie", *vcols]])
@@ -199,7 +200,8 @@ def pairwise_top_k(left: DataFrame, right: DataFrame, k: int, metric: str = "cos
            .withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))))
 
     def score_block(_block, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_k(lpdf, rpdf, k, metric, dense_dims, exclude_self)
+        best = min(k, int(lpdf["want"].max())) if want and len(lpdf) else k
+        return _block_top_k(lpdf, rpdf, best, metric, dense_dims, exclude_self)
 
     # The block tables are small in bytes but heavy in compute, so adaptive execution
     # would coalesce them into a few partitions. An explicit partition count (about two

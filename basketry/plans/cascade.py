@@ -10,6 +10,8 @@ requests, and one request's result never depends on the others.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ MAX_SEEDS = 10
 ORDER_FANOUT = 6
 N_SIMILAR_ORDERS = 25
 PRODUCT_FANOUT = 4
+POOL_FACTOR = 5
+CANDIDATE_FACTOR = 4
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Sizes of the recommender's stages."""
+
+    max_seeds: int = MAX_SEEDS  # matching orders that start a request
+    order_fanout: int = ORDER_FANOUT  # neighbours that each of them adds
+    similar_orders: int = N_SIMILAR_ORDERS  # orders that stage 1 keeps
+    pool_factor: int = POOL_FACTOR  # stage 2 votes on this many times the total, plus one
+    candidate_factor: int = CANDIDATE_FACTOR  # and keeps this many times the total
+    product_fanout: int = PRODUCT_FANOUT  # neighbours that each product adds in stage 3
 
 
 def matching_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -119,11 +135,12 @@ def similar_orders(requests: DataFrame, orders: DataFrame, order_neighbors: Data
 
 
 def basket_candidates(stage1: DataFrame, requests: DataFrame, top_products: DataFrame,
-                      first_cart: DataFrame) -> DataFrame:
-    """Stage 2: up to 4·total products per request.
+                      first_cart: DataFrame, pool_factor: int = POOL_FACTOR,
+                      candidate_factor: int = CANDIDATE_FACTOR) -> DataFrame:
+    """Stage 2: up to ``candidate_factor``·total products per request.
 
     Each stage-1 order adds its ``total`` best products; candidates are ordered
-    by (first cart position, order rank, item rank), the first 5·total + 1 are
+    by (first cart position, order rank, item rank), the first ``pool_factor``·total + 1 are
     kept (repeats included) and then voted. ``top_products`` must hold at least
     ``total`` products per order for the largest total.
     """
@@ -137,9 +154,9 @@ def basket_candidates(stage1: DataFrame, requests: DataFrame, top_products: Data
     )
     w = Window.partitionBy("request_id").orderBy("cart_position", "order_rank", "item_rank")
     pool = (cands.withColumn("pos", F.row_number().over(w))
-            .where(F.col("pos") <= 5 * F.col("total").cast("long") + 1)
+            .where(F.col("pos") <= pool_factor * F.col("total").cast("long") + 1)
             .select("request_id", F.col("product_id").alias("id"), "pos", "total"))
-    return (vote_rank(pool, 4 * F.col("total").cast("long")).withColumnRenamed("id", "product_id")
+    return (vote_rank(pool, candidate_factor * F.col("total").cast("long")).withColumnRenamed("id", "product_id")
             .select("request_id", "rank", "product_id", "votes", "rec_percent", "total"))
 
 

@@ -9,6 +9,7 @@ session's work folder.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -473,31 +474,86 @@ def recommend_with_saved_models(spark: SparkSession, data_dir: str, models_dir:
     return run_cascade(inp, load_models(spark, models_dir))["final"]
 
 
-def stage_one(inp: Inputs, models: Models) -> DataFrame:
-    return cascade.similar_orders(inp.requests, inp.orders, models.order_index)
+@dataclass
+class Batch:
+    """What the cascade reads besides the models: valid requests and the clean tables."""
 
+    requests: DataFrame
+    orders: DataFrame
+    product_dim: DataFrame
 
-def stage_two(inp: Inputs, models: Models, stage1: DataFrame) -> DataFrame:
-    max_total = inp.requests.agg(F.max("total")).first()[0] or 0
-    top = fx.top_products(models.factors, max(int(max_total), 1), orders=stage1)
-    return cascade.basket_candidates(stage1, inp.requests, top, models.first_cart)
 
+def stage_one(inp: Inputs | Batch, models: Models, settings: cascade.Settings = cascade.Settings()) -> DataFrame:
+    return cascade.similar_orders(inp.requests, inp.orders, models.order_index, settings.similar_orders,
+                                  settings.max_seeds, settings.order_fanout)
 
-def stage_three(inp: Inputs, models: Models, stage2: DataFrame) -> DataFrame:
-    final = cascade.content_rerank(stage2, models.product_index)
+
+def stage_two(inp: Inputs | Batch, models: Models, stage1: DataFrame,
+              settings: cascade.Settings = cascade.Settings()) -> DataFrame:
+    """Products voted by the similar orders; each order ranks only as many as its own requests want."""
+    wanted = stage1.join(inp.requests.select("request_id", F.col("total").alias("want")), "request_id")
+    most = inp.requests.agg(F.max("total")).first()[0] or 1
+    top = fx.top_products(models.factors, int(most), orders=wanted.select("order_id", "want"))
+    return cascade.basket_candidates(stage1, inp.requests, top, models.first_cart, settings.pool_factor,
+                                     settings.candidate_factor)
+
+
+def stage_three(inp: Inputs | Batch, models: Models, stage2: DataFrame,
+                settings: cascade.Settings = cascade.Settings()) -> DataFrame:
+    final = cascade.content_rerank(stage2, models.product_index, settings.product_fanout)
     named = cascade.with_product_names(final, inp.product_dim)
     return cascade.display_order(named).select(
         "request_id", "rank", "product_id", "votes", "rec_percent", "display_order", "product_name",
         "department", "aisle")
 
 
-def run_cascade(inp: Inputs, models: Models) -> dict[str, DataFrame]:
-    s1 = materialize(stage_one(inp, models), "stage1")
-    s2 = materialize(stage_two(inp, models, s1), "stage2")
-    s3 = stage_three(inp, models, s2)
+def run_cascade(inp: Inputs | Batch, models: Models,
+                settings: cascade.Settings = cascade.Settings()) -> dict[str, DataFrame]:
+    s1 = materialize(stage_one(inp, models, settings), "stage1")
+    s2 = materialize(stage_two(inp, models, s1, settings), "stage2")
+    s3 = stage_three(inp, models, s2, settings)
     return {"similar_orders": s1, "basket_candidates": s2, "final": s3}
 
 
+def recommend_requests(requests: DataFrame, orders: DataFrame, product_dim: DataFrame, models: Models, path: str,
+                       settings: cascade.Settings = cascade.Settings()) -> DataFrame:
+    """Answer a caller's own requests with models fitted earlier, and write the lists to ``path``.
+
+    ``requests`` has (request_id, total, user_id, order_dow, order_hour_of_day); invalid ones
+    get no rows. ``orders`` and ``product_dim`` are clean tables. A request's rows do not
+    depend on the requests beside it.
+    """
+    batch = Batch(materialize(clean.valid_requests(requests), "requests"), orders, product_dim)
+    write_table(run_cascade(batch, models, settings)["final"], path)
+    return requests.sparkSession.read.parquet(path)
+
+
+def open_order_requests(orders: DataFrame, total: int = 25) -> DataFrame:
+    """One request per open order: its user, and its weekday and hour if both are known."""
+    timed = F.col("order_dow").isNotNull() & F.col("order_hour_of_day").isNotNull()
+    return orders.where(F.col("eval_set") == "test").select(
+        F.col("order_id").alias("request_id"), F.lit(total).alias("total"), "user_id",
+        F.when(timed, F.col("order_dow")).alias("order_dow"),
+        F.when(timed, F.col("order_hour_of_day")).alias("order_hour_of_day"))
+
+
+def recommend_open_orders(spark: SparkSession, data_dir: str, models_dir: str | None = None, out_dir: str | None = None,
+                          total: int = 25, settings: cascade.Settings = cascade.Settings()) -> DataFrame:
+    """Recommend products for every order whose lines are not known yet, from saved models.
+
+    ``models_dir`` is a folder that ``build_models`` or ``fit_models`` wrote. Without one, the
+    indexes and the formula stand-in factors are saved first, then loaded like any other.
+    """
+    inp = Inputs(spark, data_dir)
+    if models_dir is None:
+        models_dir = scratch_path(spark, "models")
+        write_table(fixed_factors(inp), f"{models_dir}/als_factors")
+        build_models(inp, factors=spark.read.parquet(f"{models_dir}/als_factors"), out_dir=models_dir)
+    final = recommend_requests(open_order_requests(inp.orders, total), inp.orders, inp.product_dim,
+                               load_models(spark, models_dir), _out(spark, out_dir, "open_order_products"), settings)
+    return final.withColumnRenamed("request_id", "order_id")
+
+
 def similar_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1 on the denoised order index: up to 25 voted orders per request."""
     inp = Inputs(spark, data_dir)
@@ -590,15 +646,6 @@ def rec_edges(final: DataFrame, requests: DataFrame) -> DataFrame:
         "order_dow", "order_hour_of_day")
 
 
-def export_rec_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the recommendation edges (stand-in factors); a rewrite replaces them."""
-    inp = Inputs(spark, data_dir)
-    final = run_cascade(inp, _fixed_models(inp))["final"]
-    path = _out(spark, out_dir, "rec_edges")
-    write_table(rec_edges(final, inp.requests), path)
-    return spark.read.parquet(path)
-
-
 def rec_products(final: DataFrame, product_dim: DataFrame) -> DataFrame:
     ids = final.select("product_id").distinct()
     return product_dim.join(ids, "product_id", "left_semi").select(

@@ -10,18 +10,21 @@ from basketry.sources.tables import materialize
 
 
 def user_products(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Basket lines with their buyer and implicit-feedback weight.
+    """Basket lines with their buyer and implicit-feedback weight."""
+    return interaction_weights(materialize(lines.join(orders.select("order_id", "user_id"), "order_id"), "bought-lines"))
 
-    weight = reordered + 1 - add_to_cart_order / m, where m is the user's largest
-    cart position over all of the user's lines. m comes from a grouped maximum
-    (partial aggregation, so a very active user costs no single task more than
-    its share) joined back on user_id; adaptive execution splits a hot user's
-    join partition.
+
+def interaction_weights(bought: DataFrame) -> DataFrame:
+    """Lines of whole users with weight = reordered + 1 - add_to_cart_order / m.
+
+    m is the user's largest cart position over all of the user's lines. It comes from a
+    grouped maximum (partial aggregation, so a very active user costs no single task more
+    than its share) joined back on user_id; adaptive execution splits a hot user's join
+    partition. ``bought`` is read twice, so pass a written table.
     """
-    with_user = lines.join(orders.select("order_id", "user_id"), "order_id")
-    user_max = with_user.groupBy("user_id").agg(F.max("add_to_cart_order").alias("_m"))
+    user_max = bought.groupBy("user_id").agg(F.max("add_to_cart_order").alias("_m"))
     return (
-        with_user.join(user_max, "user_id")
+        bought.join(user_max, "user_id")
         .withColumn("weight", F.col("reordered") + F.lit(1.0)
                     - F.col("add_to_cart_order").cast("double") / F.col("_m").cast("double"))
         .select("order_id", "product_id", "user_id", "add_to_cart_order", "reordered", "weight")

@@ -43,6 +43,9 @@ PRODUCT_DIM = _schema(
     "department string")
 NEIGHBORS = _schema("id bigint, rank int, neighbor_id bigint, similarity double")
 FACTORS = _schema("kind string, id bigint, features array<float>")
+DOUBLE_FACTORS = _schema("kind string, id bigint, features array<double>")
+REC_EDGES = _schema(
+    "request_id bigint, src string, dst string, freq string, order_dow double, order_hour_of_day double")
 
 TABLES: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketry.operators.factors import fit_als, top_products
-from basketry.plans import jobs
+from basketry.plans import jobs, upkeep
 
 BIG = 1 << 40
 
@@ -49,8 +49,8 @@ def test_als_recovers_planted_groups(spark):
 def test_export_rewrite_replaces_edges(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="basketry-export-")
-    first = jobs.export_rec_edges(spark, folder, out_dir=out).toPandas()
-    second = jobs.export_rec_edges(spark, folder, out_dir=out).toPandas()
+    first = upkeep.export_rec_edges(spark, folder, out_dir=out).toPandas()
+    second = upkeep.export_rec_edges(spark, folder, out_dir=out).toPandas()
     assert len(first) == len(second) > 0
     assert not second.duplicated(["request_id", "src"]).any()
     assert second.freq.str.endswith("%").all() and second.dst.str.startswith("users/").all()

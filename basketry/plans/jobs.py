@@ -754,6 +754,14 @@ def holdout_split(inp: Inputs) -> tuple[Inputs, DataFrame]:
     return train, held
 
 
+def holdout_requests(held: DataFrame, total: int) -> DataFrame:
+    """A request for ``total`` products for every user with a held-out order, numbered by user."""
+    return held.select(
+        F.col("user_id").alias("request_id"), F.lit(total).alias("total"), "user_id",
+        F.lit(None).cast("double").alias("order_dow"), F.lit(None).cast("double").alias("order_hour_of_day"),
+        F.lit("user").alias("mode")).distinct()
+
+
 def holdout_scores(final: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
     """Per held-out order: recommended, relevant and hit counts with precision and recall."""
     truth = lines.join(held.select("order_id", "user_id"), "order_id").select("user_id", "order_id", "product_id")
@@ -770,14 +778,11 @@ def holdout_scores(final: DataFrame, held: DataFrame, lines: DataFrame) -> DataF
                     (F.col("hits") / F.col("relevant")).alias("recall")))
 
 
-def recommendation_holdout_eval(spark: SparkSession, data_dir: str, total: int = 10) -> DataFrame:
+def recommendation_holdout_eval(spark: SparkSession, data_dir: str, total: int = 25) -> DataFrame:
     """Recommend ``total`` products to every user with a held-out order, using models trained
     on prior orders only, and score them against that order's basket."""
     inp = Inputs(spark, data_dir)
     train, held = holdout_split(inp)
-    train.__dict__["requests"] = held.select(
-        F.col("user_id").alias("request_id"), F.lit(total).alias("total"), "user_id",
-        F.lit(None).cast("double").alias("order_dow"), F.lit(None).cast("double").alias("order_hour_of_day"),
-        F.lit("user").alias("mode")).distinct()
+    train.__dict__["requests"] = holdout_requests(held, total)
     final = run_cascade(train, build_models(train))["final"]
     return holdout_scores(final, held, inp.lines)

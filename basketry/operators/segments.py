@@ -15,7 +15,8 @@ STEP = float(1 << 40)
 
 def _distances(means: list[list[float]]) -> Column:
     """Distances from the row's vector to every mean, in order."""
-    literal = F.array(*[F.array(*[F.lit(float(v)) for v in mean]) for mean in means])
+    # One SQL text builds faster than hundreds of single literals.
+    literal = F.expr("array({})".format(", ".join("array({})".format(", ".join(f"{v!r}D" for v in mean)) for mean in means)))
     return F.transform(literal, lambda mean: F.sqrt(F.aggregate(
         F.zip_with("vector", mean, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, square: total + square)))
 

@@ -17,7 +17,8 @@ from basketry.sources.tables import materialize
 
 def nearest_centroid(vector: str, centroids: list[list[int]]) -> Column:
     """(distance, cluster) of the nearest centroid by squared Euclidean distance; ties to the smaller number."""
-    literal = F.array(*[F.array(*[F.lit(v).cast("long") for v in c]) for c in centroids])
+    # One SQL text: thousands of single literals would take seconds to build.
+    literal = F.expr("array({})".format(", ".join("array({})".format(", ".join(f"{v}L" for v in c)) for c in centroids)))
 
     def distance(centroid: Column) -> Column:
         squares = F.zip_with(vector, centroid, lambda a, b: (a - b) * (a - b))

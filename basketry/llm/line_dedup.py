@@ -42,8 +42,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         .where(F.length(line) >= min_chars)
         .select("id", "version", "place", F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("second_hash")),
         "line-places")
-    common = (places.groupBy("hash", "second_hash").agg(F.countDistinct("id").alias("documents"), F.max("id").alias("last"))
-              .where(F.col("documents") >= min_docs).select("hash", "second_hash", "last"))
+    # Written first, so that the join can split the places of a line that very many documents hold.
+    common = materialize(
+        places.groupBy("hash", "second_hash").agg(F.countDistinct("id").alias("documents"), F.max("id").alias("last"))
+        .where(F.col("documents") >= min_docs).select("hash", "second_hash", "last"), "common-lines")
     lost = (places.join(common, ["hash", "second_hash"]).where("id < last")
             .groupBy("id", "version").agg(F.collect_set("place").alias("lost")))
     lines = F.split("text", "\n", -1)

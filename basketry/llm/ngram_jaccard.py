@@ -8,13 +8,14 @@ then; a few spare segments, allotted by the keys they cost against the keys they
 up for it, and the rare text with more empty segments than that also gets the keys of all
 one-deletion neighbours of its segments.
 
-Up to SMALL_GROUP texts under one key are compared with each other. Of more, each is compared
-with the smallest set among them, the centre. If two
-of them are similar and share no shingle outside the centre, both are similar to the
-centre, and so already linked. Any other similar pair shares a shingle outside it, which
-becomes the key of the next level. Keys are taken from the rarest shingles first, so a passage
-that many texts quote seldom becomes one; any common order finds every pair. A family of thousands of edited copies is thus settled
-by one comparison per copy and not by all pairs. Shingles are compared by 64-bit hashes.
+Texts that are linked already, through any others, are not compared again. Up to SMALL_GROUP
+texts under one key are compared with each other. Of more, each is compared with the smallest
+set among them, the centre. If two of them are similar and share no shingle outside the centre,
+both are similar to the centre, and so linked. Any other similar pair shares a shingle outside
+it, which becomes the key of the next level. Keys are taken from the rarest shingles first, so
+a passage that many texts quote seldom becomes one; any common order finds every pair. A family
+of thousands of edited copies soon forms one component, which closes its keys. Shingles are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -204,18 +205,19 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
                 [pa.array(pair_centre), pa.array(pair_id), pa.array(linked),
                  pa.array(more, pa.list_(pa.int64()))], ["centre", "id", "linked", "more"])
 
-    members = single.mapInArrow(keys, "key long, size long, id long").withColumn("settled", F.lit(False))
-    found, involved = [copies], None
+    members = single.mapInArrow(keys, "key long, size long, id long").withColumn("component", F.col("id"))
+    joined, involved = None, None
     while True:
         group = Window.partitionBy("key")
         first = F.first(F.struct("size", "id")).over(group.orderBy("size", "id"))
         shared = materialize(
             members.withColumn("centre", first["id"]).withColumn("crowd", F.count("*").over(group))
-            .withColumn("open", ~F.min("settled").over(group)).where("crowd > 1 and open"), "shared-keys")
-        few = shared.where(F.col("crowd") <= SMALL_GROUP).select("key", "size", "id")
-        other = few.select("key", F.col("size").alias("centre_size"), F.col("id").alias("centre"))
+            .withColumn("open", F.min("component").over(group) < F.max("component").over(group)).where("open"), "shared-keys")
+        few = shared.where(F.col("crowd") <= SMALL_GROUP).select("key", "size", "id", "component")
+        other = few.select("key", F.col("size").alias("centre_size"), F.col("id").alias("centre"),
+                           F.col("component").alias("centre_component"))
         alike = (F.least("size", "centre_size") * den >= F.greatest("size", "centre_size") * num) & (F.col("centre") < F.col("id"))
-        pairs = (few.join(other, "key").where(alike).select("centre", "id", F.lit(False).alias("crowded"))
+        pairs = (few.join(other, "key").where(alike).where("component <> centre_component").select("centre", "id", F.lit(False).alias("crowded"))
                  .unionByName(shared.where((F.col("crowd") > SMALL_GROUP) & (F.col("id") != F.col("centre")))
                               .select("centre", "id", F.lit(True).alias("crowded")))
                  .groupBy("centre", "id").agg(F.max("crowded").alias("crowded")))
@@ -235,14 +237,13 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
             pairs.join(involved, "id").join(involved.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")),
                                             "centre")
             .mapInArrow(compare, "centre long, id long, linked boolean, more array<long>"), "compared")
-        found.append(compared.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+        links = compared.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+        joined = connected_components(links if joined is None else links.unionByName(joined.toDF("a", "b")))
         sizes = sets.select("id", F.col("n_shingles").alias("size"))
-        members = (compared.select(F.explode("more").alias("shingle"), "centre", "id", F.col("linked").alias("settled"))
-                   .select(F.xxhash64("centre", "shingle").alias("key"), "id", "settled").join(sizes, "id")
-                   .select("key", "size", "id", "settled"))
+        members = (compared.select(F.explode("more").alias("shingle"), "centre", "id")
+                   .select(F.xxhash64("centre", "shingle").alias("key"), "id").join(sizes, "id").join(joined, "id", "left")
+                   .select("key", "size", "id", F.coalesce("component", "id").alias("component")))
 
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
+    links = copies if joined is None else copies.unionByName(joined.toDF("a", "b"))
     return (sets.select("id", "n_shingles").join(connected_components(links), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))

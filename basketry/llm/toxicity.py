@@ -57,7 +57,13 @@ def sentence_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
 
 
 def sentence_logits(weights: np.ndarray, features: np.ndarray, sentence: np.ndarray, count: int) -> np.ndarray:
-    return weights[BUCKETS] + np.bincount(sentence, weights=weights[features].sum(1), minlength=count)
+    """Log-odds of each sentence; minus infinity if it has no feature that training gave a weight.
+
+    Such a sentence says nothing about toxicity, so any number of them leaves a text clean.
+    """
+    known = weights[features]
+    logit = weights[BUCKETS] + np.bincount(sentence, weights=known.sum(1), minlength=count)
+    return np.where(np.bincount(sentence, weights=known.any(1), minlength=count) > 0, logit, -np.inf)
 
 
 def train(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
@@ -114,6 +120,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     return train(rows["_text"].combine_chunks(), rows["_label"].to_numpy())
 
 
+def text_scores(texts: pa.Array, weights: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """(first row, score, offending sentences, byte offset of the worst or -1) for chunks of a text column."""
+    for start, data, offsets in text_chunks(texts):
+        n = len(offsets) - 1
+        features, sentence, row, at = sentence_features(data, offsets)
+        logit = sentence_logits(weights, features, sentence, len(row))
+        score = -np.expm1(-np.bincount(row, weights=np.logaddexp(0, logit), minlength=n))
+        bad = np.bincount(row, weights=logit >= np.log(threshold / (1 - threshold)), minlength=n)
+        order = np.lexsort((-at, logit, row))
+        last = np.flatnonzero(np.diff(row[order], append=n + 1)) if len(row) else order
+        worst = np.full(n, -1)
+        worst[row[order][last]] = at[order][last] - offsets[row[order][last]]
+        yield start, score, bad, worst
+
+
 def score_toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
                    threshold: float = 0.5) -> DataFrame:
     """Score every whole text and locate its worst sentence.
@@ -122,27 +143,32 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     that reach the threshold alone) and worst_at (byte offset of the most offensive one, null
     without words). Null and empty texts score 0. Rows are independent of each other.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
         for batch in batches:
-            for start, data, offsets in text_chunks(batch["text"]):
-                n = len(offsets) - 1
-                features, sentence, row, at = sentence_features(data, offsets)
-                logit = sentence_logits(weights, features, sentence, len(row))
-                score = -np.expm1(-np.bincount(row, weights=np.logaddexp(0, logit), minlength=n))
-                bad = np.bincount(row, weights=logit >= np.log(threshold / (1 - threshold)), minlength=n)
-                order = np.lexsort((-at, logit, row))
-                last = np.flatnonzero(np.diff(row[order], append=n + 1)) if len(row) else order
-                worst = np.full(n, -1)
-                worst[row[order][last]] = at[order][last] - offsets[row[order][last]]
+            for start, score, bad, worst in text_scores(batch["text"], shared.value, threshold):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(start, n), pa.array(score), pa.array((score >= threshold).astype(np.int32)),
+                    [batch["id"].slice(start, len(score)), pa.array(score), pa.array((score >= threshold).astype(np.int32)),
                      pa.array(bad.astype(np.int64)), pa.array(worst, pa.int64(), mask=worst < 0)],
                     ["id", "score", "predicted", "n_offending", "worst_at"])
 
     return (docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
             .mapInArrow(run, "id long, score double, predicted int, n_offending long, worst_at long")
             .withColumnRenamed("id", id_col))
+
+
+def remove_toxic(docs: DataFrame, weights: np.ndarray, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows, with all columns, whose whole text scores below `threshold`.
+
+    Rows pass the scorer as they are, so nothing is joined or shuffled. Null and empty texts
+    stay; repeated rows stay or go together.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, score, _, _ in text_scores(batch[text_col], shared.value, threshold):
+                yield batch.slice(start, len(score)).filter(pa.array(score < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

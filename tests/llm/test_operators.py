@@ -24,7 +24,7 @@ from basketry.llm.language_model import score_difference
 from basketry.llm.license_scan import all_notices, find_licenses
 from basketry.llm.ngram_jaccard import jaccard_groups
 from basketry.llm.pivot_search import top_k_by_inner_product
-from basketry.llm.toxicity import fit_toxicity, score_toxicity
+from basketry.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
 from basketry.llm.word_cache import SPLIT
 
 DOCS = "doc_id long, text string, size int, id string"
@@ -71,6 +71,43 @@ def test_groups_equal_brute_force(spark, texts, monkeypatch, small_group):
     assert [tuple(r) for r in got] == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_large_families_form_groups_in_few_levels(spark, monkeypatch):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    base = rng.choices(vocabulary, k=120)
+    family = []
+    for _ in range(1500):
+        words = list(base)
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(120)] = rng.choice(vocabulary)
+        family.append(words)
+    levels = []
+    write = ngram_jaccard.materialize
+    monkeypatch.setattr(ngram_jaccard, "materialize", lambda df, name: levels.append(name) or write(df, name))
+    got = {r.doc_id: r.component_id for r in jaccard_groups(make_docs(spark, map(" ".join, family)), 4, (85, 100)).collect()}
+    assert levels.count("compared") <= 4
+
+    sets = [{tuple(words[i:i + 4]) for i in range(117)} for words in family]
+    holders = {}
+    for i, own in enumerate(sets):
+        for shingle in own:
+            holders.setdefault(shingle, []).append(i)
+    root = list(range(len(sets)))
+
+    def find(i):
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i, own in enumerate(sets):
+        common = Counter(itertools.chain.from_iterable(holders[shingle] for shingle in own))
+        for j, n in common.items():
+            if j < i and 100 * n >= 85 * (len(own) + len(sets[j]) - n):
+                low, high = sorted((find(i), find(j)))
+                root[high] = low
+    assert got == {i: find(i) for i in range(len(sets))}
+
+
 def test_shards_are_contiguous_and_balanced(spark, texts):
     rows = shard_by_bytes(make_docs(spark, texts), shards=3).orderBy("doc_id").collect()
     assert [r.size for r in rows] == [len((t or "").encode()) + 1 for t in texts]
@@ -130,9 +167,17 @@ def test_encode_documents_keeps_every_row(spark, texts):
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, 40) + ". " + (f"you vile{rng.choice('abcd')} thing. " if i % 4 == 0 else "") + prose(rng, 30)) for i in range(400)]
-    docs = spark.createDataFrame([*rows, (400, None), (401, "")], "doc_id long, text string")
+    plain = ". ".join(prose(rng, 6) for _ in range(20_000))
+    docs = spark.createDataFrame([(*r, "x", i) for i, r in enumerate([*rows, (400, None), (401, ""), (402, plain), (402, plain)])],
+                                 "doc_id long, text string, score string, id int")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(5, None)], "doc_id long, toxic int")
-    got = {r.doc_id: r for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    weights = fit_toxicity(docs, labels)
+    got = {r.doc_id: r for r in score_toxicity(docs, weights).collect()}
+    assert got[402].predicted == 0, "a very long text without offence is clean"
+    kept = remove_toxic(docs, weights)
+    assert kept.columns == docs.columns and kept.where("doc_id = 402").count() == 2
+    assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.predicted}
+    assert remove_toxic(docs.limit(0), weights).count() == 0
     assert sum(got[i].predicted == (i % 4 == 0) for i in range(300, 400)) >= 97
     assert got[400].score == got[401].score == 0
     assert all(0 <= r.score <= 1 for r in got.values())

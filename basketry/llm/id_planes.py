@@ -25,6 +25,7 @@ from basketry.llm.word_cache import WordCache
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
+WORDS_PER_CALL = 2000
 TEXTS_PER_STEP = 128
 PLANES = {"byte": 4, "bit": 32}
 CHUNKS = ("part int, chunk int, first long, n_ids long, kind string, doc_ids array<long>, doc_lengths array<long>, "
@@ -64,10 +65,22 @@ def library_encoder(path: str) -> WordCache:
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(x.ids, dtype="<u4").tobytes()
-                    for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Byte-level tokens are written with one character for each byte.
+        token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, i in tokenizer.get_vocab().items():
+            token_bytes[i] = len(token)
+
+        def encode(words: list[str]) -> list[bytes]:
+            """Ids of single words. Many go into one call, whose ids are cut at the words' byte lengths."""
+            coded = []
+            for at in range(0, len(words), WORDS_PER_CALL):
+                some = words[at:at + WORDS_PER_CALL]
+                ids = np.array(tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+                ends = np.cumsum([len(word.encode()) for word in some])
+                cuts = (4 * (np.searchsorted(np.cumsum(token_bytes[ids]), ends) + 1)).tolist()
+                data = ids.tobytes()
+                coded += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+            return coded
 
         _encoders[path] = WordCache(encode)
     return _encoders[path]

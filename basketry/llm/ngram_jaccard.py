@@ -8,9 +8,9 @@ then; a few spare segments, allotted by the keys they cost against the keys they
 up for it, and the rare text with more empty segments than that also gets the keys of all
 one-deletion neighbours of its segments.
 
-Texts that are linked already, through any others, are not compared again. Up to SMALL_GROUP
-texts under one key are compared with each other. Of more, each is compared with the smallest
-set among them, the centre. If two of them are similar and share no shingle outside the centre,
+Texts that are linked already, through any others, are not compared again. Under one key, all
+texts not linked yet are compared with each other if that makes at most SMALL_GROUP partners a
+text on average. Otherwise each is compared with the smallest set among them, the centre. If two of them are similar and share no shingle outside the centre,
 both are similar to the centre, and so linked. Any other similar pair shares a shingle outside
 it, which becomes the key of the next level. Keys are taken from the rarest shingles first, so
 a passage that many texts quote seldom becomes one; any common order finds every pair. A family
@@ -213,12 +213,24 @@ def jaccard_groups(docs: DataFrame, width: int, similarity: tuple[int, int], id_
         shared = materialize(
             members.withColumn("centre", first["id"]).withColumn("crowd", F.count("*").over(group))
             .withColumn("open", F.min("component").over(group) < F.max("component").over(group)).where("open"), "shared-keys")
-        few = shared.where(F.col("crowd") <= SMALL_GROUP).select("key", "size", "id", "component")
-        other = few.select("key", F.col("size").alias("centre_size"), F.col("id").alias("centre"),
-                           F.col("component").alias("centre_component"))
-        alike = (F.least("size", "centre_size") * den >= F.greatest("size", "centre_size") * num) & (F.col("centre") < F.col("id"))
-        pairs = (few.join(other, "key").where(alike).where("component <> centre_component").select("centre", "id", F.lit(False).alias("crowded"))
-                 .unionByName(shared.where((F.col("crowd") > SMALL_GROUP) & (F.col("id") != F.col("centre")))
+        # A crowded key whose texts are mostly in one component has few pairs left to compare.
+        crowded = shared.where(F.col("crowd") > SMALL_GROUP)
+        parts = (crowded.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+                 .agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                      (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n")) > F.sum("n") * SMALL_GROUP).alias("wide")))
+        crowded = crowded.join(parts, "key")
+        columns = ["key", "size", "id", "component"]
+        few, settling = shared.where(F.col("crowd") <= SMALL_GROUP).select(columns), crowded.where("not wide")
+
+        def opposite(rows: DataFrame) -> DataFrame:
+            return rows.select("key", F.col("size").alias("centre_size"), F.col("id").alias("centre"),
+                               F.col("component").alias("centre_component"))
+
+        alike = (F.least("size", "centre_size") * den >= F.greatest("size", "centre_size") * num) & (F.col("component") != F.col("centre_component"))
+        pairs = (few.join(opposite(few), "key").where(alike & (F.col("centre") < F.col("id")))
+                 .unionByName(settling.where("component <> largest").select(columns).join(opposite(settling), "key").where(alike))
+                 .select(F.least("centre", "id").alias("centre"), F.greatest("centre", "id").alias("id"), F.lit(False).alias("crowded"))
+                 .unionByName(crowded.where(F.col("wide") & (F.col("id") != F.col("centre")))
                               .select("centre", "id", F.lit(True).alias("crowded")))
                  .groupBy("centre", "id").agg(F.max("crowded").alias("crowded")))
         pairs = materialize(pairs, "pairs")

@@ -124,9 +124,11 @@ def load_product_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _write_cleaned(spark, Inputs(spark, data_dir).texts_cleaned, out_dir, "product_text")
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's mode, or the reason it is quarantined."""
-    return clean.validate_requests(Tables(spark, data_dir).requests).select(
+def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each request's mode, or the reason for which it is written to the quarantine table."""
+    inp = Inputs(spark, data_dir)
+    quarantine_requests(inp, out_dir)
+    return clean.validate_requests(inp.raw.requests).select(
         "request_id", "mode", "valid", "reason")
 
 

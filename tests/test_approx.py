@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from basketry.operators.approx import approx_top_dot
 from basketry.plans import jobs
 
 CASES = [("approx_order_neighbors", "order_neighbors", "order_id"),
@@ -47,3 +48,26 @@ def test_approx_top_products_lists_full_count_with_exact_scores(spark, data_root
     m = a.merge(threshold, on="order_id")
     recall = ((m.score >= m.t).groupby(m.order_id).sum() / e.groupby("order_id").size()).mean()
     assert recall >= 0.9
+
+
+@pytest.mark.parametrize("stretch_items,group_queries", [(600, 10_000), (40, 1_000), (40, 20)])
+def test_top_products_keep_their_recall_over_many_tasks(spark, stretch_items, group_queries):
+    rng = np.random.default_rng(5)
+    products, orders = rng.standard_normal((600, 8)), rng.standard_normal((1000, 8))
+    orders[:300] = orders[0]
+    table = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, vec array<double>")
+             for x in (orders, products)]
+    found = approx_top_dot(*table, stretch_items=stretch_items, group_queries=group_queries).toPandas()
+    scores = orders @ products.T
+    assert np.allclose(found.score, scores[found.key, found.nkey])
+    assert (found.groupby("key").size() == 10).all() and found.key.nunique() == 1000
+    assert not found.duplicated(["key", "nkey"]).any()
+    tenth = np.sort(scores, axis=1)[:, -10]
+    assert (found.score >= tenth[found.key] - 1e-9).mean() >= 0.9
+
+
+def test_invalid_requests_are_quarantined(spark, data_root, tmp_path):
+    judged = jobs.validate_requests(spark, os.path.join(data_root, "odd"), str(tmp_path)).where("not valid")
+    kept = spark.read.parquet(str(tmp_path / "request_quarantine"))
+    rows = sorted(map(tuple, judged.select("request_id", "reason").collect()), key=str)
+    assert rows and rows == sorted(map(tuple, kept.select("request_id", "reason").collect()), key=str)

@@ -9,7 +9,7 @@ the shortest runs with enough of them are the places of the notice.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,11 @@ _MARKS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
 def all_notices() -> dict[str, list[str]]:
-    """NOTICES with the full license texts."""
+    """NOTICES with the full license texts, which may lie in a zip with the package."""
     out = {name: list(texts) for name, texts in NOTICES.items()}
-    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
-        out.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        if file.name.endswith(".txt"):
+            out.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
     return out
 
 

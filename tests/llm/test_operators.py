@@ -6,15 +6,20 @@ All texts, pages and vectors here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import random
 import re
+import shutil
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from basketry.llm import language_model, ngram_jaccard
+from basketry.llm import language_model, license_scan, ngram_jaccard
 from basketry.llm.bpe_transducer import codec, encode_documents, read_ranks, stream
 from basketry.llm.byte_shards import shard_by_bytes
 from basketry.llm.decontaminate import find_leaks
@@ -285,3 +290,12 @@ def test_every_separate_license_notice(spark):
                              "Released under the MIT License. one two Released under the MIT License."])
     got = sorted((r.doc_id, r.license, r.word) for r in find_licenses(docs).collect())
     assert got == [(0, "Apache-2.0", 0), (0, "MIT", 8), (1, "MIT", 0), (1, "MIT", 7)]
+
+
+def test_license_texts_are_read_from_a_zip(tmp_path):
+    package = Path(license_scan.__file__).parents[1]
+    archive = shutil.make_archive(str(tmp_path / "library"), "zip", package.parent, package.name)
+    code = "import json; from basketry.llm import license_scan as x; print(json.dumps([x.__file__, x.all_notices()]))"
+    place, found = json.loads(subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=os.environ | {"PYTHONPATH": archive},
+                                             capture_output=True, text=True, check=True).stdout)
+    assert place.startswith(archive) and found == all_notices()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators.pairwise import pairwise_top_k
+from basketry.operators.pairwise import block_counts, pairwise_top_k
 from basketry.operators.similarity import neighbor_index
 
 
@@ -70,3 +70,8 @@ def test_dot_top_k_breaks_ties_by_id(spark):
         F.col("key") == 1).orderBy("rank").toPandas()
     assert list(got.nkey) == [9, 10, 8]
     assert list(got.score) == [2.0, 2.0, 1.0]
+
+
+@pytest.mark.parametrize("rows", [50_000, 500_000])
+def test_rows_are_copied_to_few_blocks(rows):
+    assert sum(block_counts(rows, rows)) <= 25

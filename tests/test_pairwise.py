@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators.factors import top_dot
 from basketry.operators.pairwise import block_counts, pairwise_top_k
 from basketry.operators.similarity import neighbor_index
 
@@ -75,3 +76,24 @@ def test_dot_top_k_breaks_ties_by_id(spark):
 @pytest.mark.parametrize("rows", [50_000, 500_000])
 def test_rows_are_copied_to_few_blocks(rows):
     assert sum(block_counts(rows, rows)) <= 25
+
+
+def test_equal_vectors_are_scored_once(spark):
+    rng = np.random.default_rng(8)
+    orders, products = rng.integers(-2, 3, (400, 2)), rng.integers(-2, 3, (90, 2))
+    left = spark.createDataFrame([(i, v.astype(float).tolist(), i % 7) for i, v in enumerate(orders)],
+                                 "key long, vec array<double>, want int")
+    right = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(products)],
+                                  "key long, vec array<double>")
+    scored = []
+
+    def search(a, b):
+        scored.extend([a.count(), b.count()])
+        return pairwise_top_k(a, b.withColumn("tie", F.col("key")), 6, metric="dot")
+
+    score = orders @ products.T
+    want = [(i, rank + 1, int(j), float(score[i, j])) for i in range(len(orders))
+            for rank, j in enumerate(np.argsort(-score[i], kind="stable")[:i % 7])]
+    assert sorted(map(tuple, top_dot(left, right, 6).collect())) == want
+    assert sorted(map(tuple, top_dot(left, right, 6, search).collect())) == want
+    assert max(scored) <= 25

@@ -97,3 +97,17 @@ def test_equal_vectors_are_scored_once(spark):
     assert sorted(map(tuple, top_dot(left, right, 6).collect())) == want
     assert sorted(map(tuple, top_dot(left, right, 6, search).collect())) == want
     assert max(scored) <= 25
+
+
+def test_a_search_of_different_vectors_serves_all_equal_ones(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i % 3)]) for i in range(60)], "id long, vec array<double>")
+    seen = []
+
+    def search(units):
+        seen.append(units.count())
+        return pairwise_top_k(units, units.withColumn("tie", F.col("key")), 5, exclude_self=True).withColumnRenamed(
+            "score", "similarity")
+
+    columns = ["id", "rank", "neighbor_id"]
+    found, exact = (neighbor_index(vectors, 5, search=s).select(columns).collect() for s in (search, None))
+    assert sorted(found) == sorted(exact) and len(found) == 300 and seen == [3]

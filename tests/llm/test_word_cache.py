@@ -1,7 +1,12 @@
-"""The memory of encoded words: splitting, and what it keeps."""
+"""The memory of encoded words: splitting, what it keeps, and how large the BPE encoder grows."""
 
+import os
+import random
+
+import pytest
 import regex
 
+from basketry.llm.bpe_transducer import BpeTransducer, read_ranks
 from basketry.llm.word_cache import SPLIT, WordCache, split_words
 
 
@@ -23,3 +28,14 @@ def test_a_full_memory_keeps_the_words_still_in_use():
         assert cache([f"again w{chr(200 + i)}", "again again"]) == [f"again w{chr(200 + i)}".encode(), b"again again"]
     assert asked.count("again") == 1 and asked.count(" again") == 1
     assert len(cache.known) + len(cache.known.older) < 40
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_the_encoder_stays_small_over_many_new_words():
+    transducer = BpeTransducer(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    dice = random.Random(5)
+    most = 0
+    for _ in range(60_000):
+        transducer.encode(bytes(dice.choices(b"abcdefghijklmnopqrstuvwxyz", k=12)))
+        most = max(most, len(transducer.moves))
+    assert 100_000 < most < 250_000
